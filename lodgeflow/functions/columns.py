@@ -123,4 +123,4 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 
 def integer_text(c) -> Column:
     """The integer written in a JSON string; null when missing or not an integer."""
-    return F.try_cast(_col(c), "bigint")
+    return _col(c).try_cast("bigint")
