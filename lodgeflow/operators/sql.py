@@ -185,3 +185,225 @@ FROM ranked WHERE RunCount = top_run"""
 NIGHTLY_AVAILABILITY = _with(_OPEN_ORDERS, _SNAPSHOT, _NIGHTLY) + "SELECT * FROM nightly"
 
 MINIMUM_AVAILABILITY_PER_ORDER = _with(_OPEN_ORDERS, _SNAPSHOT, _NIGHTLY, _PER_ORDER) + "SELECT * FROM per_order"
+
+_NIGHTLY_BASE = _with(_OPEN_ORDERS, _SNAPSHOT, _NIGHTLY)
+_PER_ORDER_BASE = _with(_OPEN_ORDERS, _SNAPSHOT, _NIGHTLY, _PER_ORDER)
+_OVERALL_BASE = _with(_OPEN_ORDERS, _SNAPSHOT, _NIGHTLY, _OVERALL)
+_ALERT_BASE = _with(_OPEN_ORDERS, _SNAPSHOT, _NIGHTLY, _PER_ORDER, _ALERTS)
+
+
+def _r2(x: str) -> str:
+    return f"round_even(({x}) * 100, 0) / 100"
+
+
+def _p1(x: str) -> str:
+    return f"CAST(printf('%.1f', ({x})::DOUBLE) AS DOUBLE)"
+
+
+NIGHTLY_TOTALS = _NIGHTLY_BASE + f"""
+SELECT count(*) AS total_rows, count(DISTINCT OrderId) AS unique_orders, count(DISTINCT Resort) AS unique_resorts,
+  min(Date) AS first_date, max(Date) AS last_date,
+  CAST(printf('%.2f', avg(AvailableCount)) AS DOUBLE) AS avg_available,
+  CAST(coalesce(sum(AvailableCount), 0) AS BIGINT) AS total_available,
+  count(*) FILTER (WHERE AvailableCount = 0) AS zero_rows
+FROM nightly"""
+
+ORDER_AVAILABILITY_SUMMARY = _NIGHTLY_BASE + f"""
+SELECT OrderId, Resort, BedType, CAST(sum(AvailableCount) AS BIGINT) AS Total_Available,
+  {_r2('avg(AvailableCount)')} AS Avg_Available, min(AvailableCount) AS Min_Available,
+  max(AvailableCount) AS Max_Available, count(*) AS Days_Checked
+FROM nightly WHERE BedType IS NOT NULL GROUP BY OrderId, Resort, BedType"""
+
+RESORT_BEDTYPE_SUMMARY = _NIGHTLY_BASE + f"""
+SELECT Resort, BedType, count(DISTINCT OrderId) AS Unique_Orders, count(*) AS Total_Date_Records,
+  CAST(sum(AvailableCount) AS BIGINT) AS Total_Available, {_r2('avg(AvailableCount)')} AS Avg_Available
+FROM nightly WHERE BedType IS NOT NULL GROUP BY Resort, BedType"""
+
+RESORT_SUMMARY = _NIGHTLY_BASE + f"""
+SELECT Resort, count(DISTINCT OrderId) AS Unique_Orders, count(DISTINCT BedType) AS Unique_BedTypes,
+  count(*) AS Total_Date_Records, CAST(sum(AvailableCount) AS BIGINT) AS Total_Available,
+  {_r2('avg(AvailableCount)')} AS Avg_Available
+FROM nightly GROUP BY Resort"""
+
+RESORT_AVAILABILITY_ANALYSIS = _NIGHTLY_BASE + f"""
+SELECT ResortId, Resort, CAST(sum(AvailableCount) AS BIGINT) AS Total_Available,
+  {_r2('avg(AvailableCount)')} AS Avg_Available, count(*) AS Total_Days,
+  count(DISTINCT OrderId) AS Unique_Orders, count(DISTINCT BedType) AS Unique_BedTypes
+FROM nightly GROUP BY ResortId, Resort"""
+
+BED_TYPE_ANALYSIS = _NIGHTLY_BASE + """
+SELECT Resort, BedType, CAST(sum(AvailableCount) AS BIGINT) AS Total_Available, count(*) AS Total_Records,
+  count(DISTINCT OrderId) AS Unique_Orders
+FROM nightly WHERE BedType IS NOT NULL GROUP BY Resort, BedType"""
+
+TOP_RESORTS_BY_AVAILABILITY = _NIGHTLY_BASE + f"""
+SELECT ResortId, Resort, CAST(sum(AvailableCount) AS BIGINT) AS Total_Available,
+  {_r2('avg(AvailableCount)')} AS Avg_Available,
+  count(DISTINCT OrderId) AS Unique_Orders, count(DISTINCT BedType) AS Unique_BedTypes
+FROM nightly GROUP BY ResortId, Resort
+ORDER BY Total_Available DESC, Resort, ResortId LIMIT 10"""
+
+NIGHTLY_PREVIEW = _NIGHTLY_BASE + """
+SELECT * FROM nightly
+ORDER BY Resort NULLS LAST, BedType NULLS LAST, Date NULLS LAST, OrderId NULLS LAST, ResortId NULLS LAST,
+  PropertyTypeId NULLS LAST, RoomTypeId NULLS LAST, Arrival NULLS LAST, Departure NULLS LAST,
+  AvailableCount NULLS LAST, Status NULLS LAST
+LIMIT 15"""
+
+ORDER_SUMMARY_PREVIEW = ORDER_AVAILABILITY_SUMMARY + """
+ORDER BY Resort, BedType, OrderId LIMIT 15"""
+
+ORDER_SUCCESS_RATE = _PER_ORDER_BASE + f"""
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE Min_Available > 0) AS available_rows,
+  count(*) FILTER (WHERE Min_Available = 0) AS unavailable_rows,
+  CASE WHEN count(*) > 0 THEN {_p1('count(*) FILTER (WHERE Min_Available > 0) * 100.0::DOUBLE / count(*)')} END
+    AS success_pct
+FROM per_order"""
+
+PROPERTY_TYPE_DISTRIBUTION = _PER_ORDER_BASE + """
+SELECT PropertyType, count(*) AS Orders FROM per_order GROUP BY PropertyType"""
+
+VENDOR_DISTRIBUTION = _PER_ORDER_BASE + """
+SELECT Vendor, count(*) AS Orders FROM per_order WHERE Vendor IS NOT NULL GROUP BY Vendor"""
+
+RESORT_MINIMUM_SUMMARY = _PER_ORDER_BASE + f"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Resort
+    ORDER BY BedType NULLS LAST, Min_Available NULLS LAST, Vendor NULLS LAST) AS rn
+  FROM per_order
+)
+SELECT Resort, count(*) AS Orders_Count, {_r2('avg(Min_Available)')} AS Avg_Min_Available,
+  max(Vendor) FILTER (WHERE rn = 1) AS Vendor
+FROM ranked GROUP BY Resort"""
+
+_PER_ORDER_REPORT_ORDER = """
+ORDER BY Resort NULLS LAST, BedType NULLS LAST, Min_Available NULLS LAST, Arrival NULLS LAST,
+  Departure NULLS LAST, RoomType NULLS LAST, PropertyType NULLS LAST, Vendor NULLS LAST"""
+
+UNAVAILABLE_ORDERS = _PER_ORDER_BASE + "SELECT * FROM per_order WHERE Min_Available = 0" \
+    + _PER_ORDER_REPORT_ORDER + " LIMIT 10"
+
+AVAILABLE_ORDERS = _PER_ORDER_BASE + "SELECT * FROM per_order WHERE Min_Available > 0" \
+    + _PER_ORDER_REPORT_ORDER + " LIMIT 10"
+
+PER_ORDER_PREVIEW = _PER_ORDER_BASE + "SELECT * FROM per_order" + _PER_ORDER_REPORT_ORDER + " LIMIT 15"
+
+OVERALL_MINIMUM_AVAILABILITY = _OVERALL_BASE + "SELECT * FROM overall"
+
+BOTTLENECK_SUCCESS_RATE = _OVERALL_BASE + f"""
+SELECT count(*) AS combinations, count(*) FILTER (WHERE Absolute_Min_Available > 0) AS available,
+  count(*) FILTER (WHERE Absolute_Min_Available = 0) AS unavailable,
+  CASE WHEN count(*) > 0 THEN
+    {_p1('count(*) FILTER (WHERE Absolute_Min_Available > 0) * 100.0::DOUBLE / count(*)')} END AS success_pct
+FROM overall"""
+
+RISK_DISTRIBUTION = _OVERALL_BASE + f"""
+SELECT Risk_Level, count(*) AS Count,
+  {_p1('count(*) * 100.0::DOUBLE / (SELECT count(*) FROM overall)')} AS Percentage
+FROM overall GROUP BY Risk_Level"""
+
+CRITICAL_COMBINATIONS = _OVERALL_BASE + """
+SELECT Resort, BedType, Absolute_Min_Available, Max_Available, Avg_Available, Unique_Orders, Unique_Dates,
+  Overall_Status, Risk_Level
+FROM overall WHERE Absolute_Min_Available = 0"""
+
+BEST_COMBINATIONS = _OVERALL_BASE + """
+SELECT Resort, BedType, Absolute_Min_Available, Max_Available, Avg_Available, Unique_Orders, Unique_Dates,
+  Overall_Status, Risk_Level
+FROM overall WHERE Absolute_Min_Available > 0
+ORDER BY Absolute_Min_Available DESC, Resort, BedType LIMIT 10"""
+
+RESORT_OVERALL_MINIMUM_SUMMARY = _OVERALL_BASE + f"""
+SELECT Resort, min(Absolute_Min_Available) AS Resort_Min_of_Mins, max(Absolute_Min_Available) AS Resort_Max_Min,
+  {_r2('avg(Absolute_Min_Available)')} AS Resort_Avg_Min, count(*) AS BedType_Count,
+  CAST(sum(Unique_Orders) AS BIGINT) AS Total_Orders
+FROM overall GROUP BY Resort"""
+
+ALERT_CANDIDATES = _ALERT_BASE + "SELECT * FROM alerts"
+
+ALERT_KPIS = _ALERT_BASE + f"""
+SELECT count(DISTINCT Resort) AS resorts, count(*) AS alerts, {_p1('avg(InventoryCount)')} AS avg_inventory,
+  max(InventoryCount) AS max_inventory
+FROM alerts"""
+
+ALERT_PREVIEW = _ALERT_BASE + """
+SELECT * FROM alerts
+ORDER BY Resort NULLS LAST, BedType NULLS LAST, InventoryCount NULLS LAST, Vendor NULLS LAST,
+  Arrival NULLS LAST, Departure NULLS LAST, PropertyType NULLS LAST, RoomType NULLS LAST,
+  RoomTypeDescription NULLS LAST, Status NULLS LAST
+LIMIT 5"""
+
+# Demand and planning.
+
+_DEMAND = """
+demand AS (
+  SELECT DISTINCT ResortId, Resort, Arrival, Departure FROM demand_orders WHERE MinUnits > 1
+),
+first_rows AS (
+  SELECT ResortId, external_id,
+    row_number() OVER (PARTITION BY ResortId ORDER BY row_no) AS rn
+  FROM resort_id_map
+),
+mapping AS (
+  SELECT ResortId, external_id FROM first_rows WHERE rn = 1 AND external_id IS NOT NULL
+),
+parsed AS (
+  SELECT d.*, m.external_id,
+    CASE WHEN regexp_full_match(d.Arrival, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN CAST(try_strptime(d.Arrival, '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(d.Arrival, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+           THEN CAST(try_strptime(d.Arrival, '%m/%d/%Y') AS DATE)
+         WHEN regexp_full_match(d.Arrival, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           THEN CAST(try_strptime(d.Arrival, '%Y-%m-%d %H:%M:%S') AS DATE) END AS check_in_date,
+    CASE WHEN regexp_full_match(d.Departure, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN CAST(try_strptime(d.Departure, '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(d.Departure, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+           THEN CAST(try_strptime(d.Departure, '%m/%d/%Y') AS DATE)
+         WHEN regexp_full_match(d.Departure, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           THEN CAST(try_strptime(d.Departure, '%Y-%m-%d %H:%M:%S') AS DATE) END AS check_out_date
+  FROM demand d LEFT JOIN mapping m USING (ResortId)
+),
+plan AS (
+  SELECT ResortId, Resort, external_id,
+    printf('PI|R%012d', CAST(trunc(external_id) AS BIGINT)) AS product_id,
+    strftime(check_in_date, '%Y-%m-%d') AS check_in, strftime(check_out_date, '%Y-%m-%d') AS check_out
+  FROM parsed
+  WHERE external_id IS NOT NULL AND check_in_date IS NOT NULL AND check_out_date IS NOT NULL
+),
+rejects AS (
+  SELECT ResortId, Resort, Arrival, Departure,
+    CASE WHEN external_id IS NULL THEN 'no_mapping' ELSE 'bad_date' END AS reason
+  FROM parsed
+  WHERE external_id IS NULL OR check_in_date IS NULL OR check_out_date IS NULL
+),
+replies AS (
+  SELECT file_name,
+    CAST(json_extract(body, '$.request_info.resort_id') AS BIGINT) AS rid,
+    json_extract_string(body, '$.request_info.check_in') AS rin,
+    json_extract_string(body, '$.request_info.check_out') AS rout,
+    json_extract_string(body, '$.request_info.fetch_timestamp') AS fetch_timestamp,
+    (json_extract_string(body, '$.api_response.status') IS NOT NULL
+      OR json_extract_string(body, '$.api_response.resorts') IS NOT NULL) AS ok
+  FROM fetch_replies WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+ledger AS (
+  SELECT p.ResortId AS resort_id, p.Resort AS resort_name, p.external_id, p.product_id, p.check_in, p.check_out,
+    CASE WHEN coalesce(r.ok, false) THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+    r.file_name AS filepath, r.fetch_timestamp
+  FROM plan p LEFT JOIN replies r
+    ON r.rid = p.ResortId AND r.rin = p.check_in AND r.rout = p.check_out
+)"""
+
+REQUEST_DEMAND = _with(_DEMAND) + "SELECT * FROM demand"
+RESORT_ID_MAPPING = _with(_DEMAND) + "SELECT * FROM mapping"
+REQUEST_PLAN = _with(_DEMAND) + "SELECT * FROM plan"
+REQUEST_REJECTS = _with(_DEMAND) + "SELECT * FROM rejects"
+FETCH_LEDGER = _with(_DEMAND) + "SELECT * FROM ledger"
+FETCH_SUMMARY = _with(_DEMAND) + """
+SELECT count(*) AS total_requests, count(*) FILTER (WHERE status = 'SUCCESS') AS successful,
+  count(*) FILTER (WHERE status = 'FAILED') AS failed,
+  count(*) FILTER (WHERE status = 'FAILED') + (SELECT count(*) FROM rejects) AS errors
+FROM ledger"""
+SUCCESSFUL_FETCH_PREVIEW = _with(_DEMAND) + """
+SELECT * FROM ledger WHERE status = 'SUCCESS'
+ORDER BY fetch_timestamp NULLS LAST, filepath NULLS LAST LIMIT 3"""
