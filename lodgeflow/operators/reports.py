@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.columns import overall_status, percent, pyround, r2, risk_level
 from lodgeflow.operators.inventory import ordered_preview
 
-ROWS = F.count(F.lit(1))
+
+def _rows():
+    return F.count(F.lit(1))
+
 
 DISPLAY_COLUMNS = (
     "Resort",
@@ -37,7 +40,7 @@ def _with_bed(nightly: DataFrame) -> DataFrame:
 def nightly_totals(nightly: DataFrame) -> DataFrame:
     """One row of totals over all nightly rows, null bed types included."""
     return nightly.agg(
-        ROWS.alias("total_rows"),
+        _rows().alias("total_rows"),
         F.countDistinct("OrderId").alias("unique_orders"),
         F.countDistinct("Resort").alias("unique_resorts"),
         F.min("Date").alias("first_date"),
@@ -55,7 +58,7 @@ def order_availability_summary(nightly: DataFrame) -> DataFrame:
         r2(F.avg("AvailableCount")).alias("Avg_Available"),
         F.min("AvailableCount").alias("Min_Available"),
         F.max("AvailableCount").alias("Max_Available"),
-        ROWS.alias("Days_Checked"),
+        _rows().alias("Days_Checked"),
     )
 
 
@@ -63,7 +66,7 @@ def resort_bedtype_summary(nightly: DataFrame) -> DataFrame:
     """Per resort name and bed type: distinct requests, rows, total and mean."""
     return _with_bed(nightly).groupBy("Resort", "BedType").agg(
         F.countDistinct("OrderId").alias("Unique_Orders"),
-        ROWS.alias("Total_Date_Records"),
+        _rows().alias("Total_Date_Records"),
         F.sum("AvailableCount").alias("Total_Available"),
         r2(F.avg("AvailableCount")).alias("Avg_Available"),
     )
@@ -74,7 +77,7 @@ def resort_summary(nightly: DataFrame) -> DataFrame:
     return nightly.groupBy("Resort").agg(
         F.countDistinct("OrderId").alias("Unique_Orders"),
         F.countDistinct("BedType").alias("Unique_BedTypes"),
-        ROWS.alias("Total_Date_Records"),
+        _rows().alias("Total_Date_Records"),
         F.sum("AvailableCount").alias("Total_Available"),
         r2(F.avg("AvailableCount")).alias("Avg_Available"),
     )
@@ -93,7 +96,7 @@ def resort_summary_approx(nightly: DataFrame, rsd: float = 0.01) -> DataFrame:
         .cast("bigint").alias("Unique_Orders"),
         F.when(F.count("BedType") > 0, F.greatest(approx_beds, F.lit(1))).otherwise(approx_beds)
         .cast("bigint").alias("Unique_BedTypes"),
-        ROWS.alias("Total_Date_Records"),
+        _rows().alias("Total_Date_Records"),
         F.sum("AvailableCount").alias("Total_Available"),
         r2(F.avg("AvailableCount")).alias("Avg_Available"),
     )
@@ -104,7 +107,7 @@ def resort_availability_analysis(nightly: DataFrame) -> DataFrame:
     return nightly.groupBy("ResortId", "Resort").agg(
         F.sum("AvailableCount").alias("Total_Available"),
         r2(F.avg("AvailableCount")).alias("Avg_Available"),
-        ROWS.alias("Total_Days"),
+        _rows().alias("Total_Days"),
         F.countDistinct("OrderId").alias("Unique_Orders"),
         F.countDistinct("BedType").alias("Unique_BedTypes"),
     )
@@ -114,7 +117,7 @@ def bed_type_analysis(nightly: DataFrame) -> DataFrame:
     """Per resort name and bed type: total availability, rows and distinct requests."""
     return _with_bed(nightly).groupBy("Resort", "BedType").agg(
         F.sum("AvailableCount").alias("Total_Available"),
-        ROWS.alias("Total_Records"),
+        _rows().alias("Total_Records"),
         F.countDistinct("OrderId").alias("Unique_Orders"),
     )
 
@@ -134,7 +137,7 @@ def overall_minimum_availability(nightly: DataFrame) -> DataFrame:
         F.min("AvailableCount").alias("Absolute_Min_Available"),
         F.max("AvailableCount").alias("Max_Available"),
         r2(F.avg("AvailableCount")).alias("Avg_Available"),
-        ROWS.alias("Total_Records"),
+        _rows().alias("Total_Records"),
         F.countDistinct("OrderId").alias("Unique_Orders"),
         F.countDistinct("Date").alias("Unique_Dates"),
         F.min("Date").alias("Earliest_Date"),
@@ -148,7 +151,7 @@ def overall_minimum_availability(nightly: DataFrame) -> DataFrame:
 def bottleneck_success_rate(overall: DataFrame) -> DataFrame:
     """Share of combinations whose bottleneck night still has a unit."""
     return overall.agg(
-        ROWS.alias("combinations"),
+        _rows().alias("combinations"),
         F.count_if(F.col("Absolute_Min_Available") > 0).alias("available"),
         F.count_if(F.col("Absolute_Min_Available") == 0).alias("unavailable"),
     ).withColumn("success_pct", percent("available", "combinations"))
@@ -160,7 +163,7 @@ def risk_distribution(overall: DataFrame) -> DataFrame:
     The share's denominator is a window over the grouped result, which has
     at most four rows, so the single-partition window is harmless.
     """
-    counts = overall.groupBy("Risk_Level").agg(ROWS.alias("Count"))
+    counts = overall.groupBy("Risk_Level").agg(_rows().alias("Count"))
     total = F.sum("Count").over(Window.partitionBy(F.lit(1)))
     return counts.select("Risk_Level", "Count", percent(F.col("Count"), total).alias("Percentage"))
 
@@ -186,7 +189,7 @@ def resort_overall_minimum_summary(overall: DataFrame) -> DataFrame:
         F.min("Absolute_Min_Available").alias("Resort_Min_of_Mins"),
         F.max("Absolute_Min_Available").alias("Resort_Max_Min"),
         r2(F.avg("Absolute_Min_Available")).alias("Resort_Avg_Min"),
-        ROWS.alias("BedType_Count"),
+        _rows().alias("BedType_Count"),
         F.sum("Unique_Orders").alias("Total_Orders"),
     )
 
@@ -199,18 +202,18 @@ PER_ORDER_ORDER = ("Resort", "BedType", "Min_Available")
 def order_success_rate(per_order: DataFrame) -> DataFrame:
     """Share of per-request rows whose whole stay has a unit; negatives are in neither bucket."""
     return per_order.agg(
-        ROWS.alias("total_rows"),
+        _rows().alias("total_rows"),
         F.count_if(F.col("Min_Available") > 0).alias("available_rows"),
         F.count_if(F.col("Min_Available") == 0).alias("unavailable_rows"),
     ).withColumn("success_pct", percent("available_rows", "total_rows"))
 
 
 def property_type_distribution(per_order: DataFrame) -> DataFrame:
-    return per_order.groupBy("PropertyType").agg(ROWS.alias("Orders"))
+    return per_order.groupBy("PropertyType").agg(_rows().alias("Orders"))
 
 
 def vendor_distribution(per_order: DataFrame) -> DataFrame:
-    return per_order.filter(F.col("Vendor").isNotNull()).groupBy("Vendor").agg(ROWS.alias("Orders"))
+    return per_order.filter(F.col("Vendor").isNotNull()).groupBy("Vendor").agg(_rows().alias("Orders"))
 
 
 def resort_minimum_summary(per_order: DataFrame) -> DataFrame:
@@ -225,7 +228,7 @@ def resort_minimum_summary(per_order: DataFrame) -> DataFrame:
         F.col("Vendor").isNull(), F.col("Vendor"),
     )
     return per_order.groupBy("Resort").agg(
-        ROWS.alias("Orders_Count"),
+        _rows().alias("Orders_Count"),
         r2(F.avg("Min_Available")).alias("Avg_Min_Available"),
         F.min_by("Vendor", key).alias("Vendor"),
     )
