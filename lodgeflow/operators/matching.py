@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.columns import bed_type, normalize_property_type
+from lodgeflow.operators.inventory import live_rows_of_day
 from lodgeflow.operators.orders import stay_is_valid
 from lodgeflow.schemas import BED_FLAGS
 
@@ -61,6 +62,15 @@ def stay_nights(open_orders: DataFrame) -> DataFrame:
     )
 
 
+def _bed_sums():
+    """One sum per bed flag (a null flag counts as set) plus the sum over all rows."""
+    sums = [
+        F.sum(F.when(F.coalesce(F.col(flag), F.lit(True)), F.col("AvailableCount"))).alias(flag)
+        for flag in BED_FLAGS
+    ]
+    return [*sums, F.sum("AvailableCount").alias(_ALL_BEDS)]
+
+
 def available_by_night(snapshot: DataFrame) -> DataFrame:
     """Snapshot reduced to one row per (resort, property type, night).
 
@@ -68,15 +78,32 @@ def available_by_night(snapshot: DataFrame) -> DataFrame:
     flags counts for each) and `_any_bed`, the sum over all rows, for
     requests without a bed type. Room types are summed together.
     """
-    sums = [
-        F.sum(F.when(F.coalesce(F.col(flag), F.lit(True)), F.col("AvailableCount"))).alias(flag)
-        for flag in BED_FLAGS
-    ]
     return (
         snapshot.filter(F.col("ResortId").isNotNull() & F.col("PropertyTypeId").isNotNull())
         .groupBy(*MATCH_KEYS)
-        .agg(*sums, F.sum("AvailableCount").alias(_ALL_BEDS))
+        .agg(*_bed_sums())
+    )
+
+
+def latest_available_by_night(inventory: DataFrame, as_of) -> DataFrame:
+    """`available_by_night` of the latest snapshot, computed straight from the inventory.
+
+    The live rows of the day are first aggregated per (resort, run, property
+    type, night), which is partially aggregated before its shuffle; only
+    those small groups are then semi-joined to each resort's highest run.
+    Raw inventory rows are never shuffled, and a resort holding a large share
+    of the rows is spread over its nights instead of landing in one task.
+    The result equals `available_by_night(latest_snapshot(inventory, as_of))`.
+    """
+    live = live_rows_of_day(inventory, as_of)
+    latest_run = live.groupBy("ResortId").agg(F.max("RunCount").alias("_latest_run"))
+    per_run = (
+        live.filter(F.col("PropertyTypeId").isNotNull())
+        .groupBy("ResortId", "RunCount", "PropertyTypeId", "Date")
+        .agg(*_bed_sums())
     )
+    cond = (per_run["ResortId"] == latest_run["ResortId"]) & (per_run["RunCount"] == latest_run["_latest_run"])
+    return per_run.join(latest_run, cond, "left_semi").drop("RunCount")
 
 
 def nightly_availability(open_orders: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -85,8 +112,12 @@ def nightly_availability(open_orders: DataFrame, snapshot: DataFrame) -> DataFra
     A night with no matching snapshot row, or only null counts, gets 0.
     Requests do not consume units: each request sees the full count.
     """
+    return match_nights(open_orders, available_by_night(snapshot))
+
+
+def match_nights(open_orders: DataFrame, by_night: DataFrame) -> DataFrame:
+    """Nightly match of the requests against per-night sums (see `available_by_night`)."""
     nights = stay_nights(open_orders)
-    by_night = available_by_night(snapshot)
     n, s = nights.alias("n"), by_night.alias("s")
     cond = [F.col(f"n.{k}") == F.col(f"s.{k}") for k in MATCH_KEYS]
     pick = F.col(f"s.{_ALL_BEDS}")

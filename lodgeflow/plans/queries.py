@@ -33,12 +33,12 @@ def _snapshot(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def _nightly(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return matching.nightly_availability(_open_orders(t), _snapshot(t, as_of))
+    return matching.match_nights(_open_orders(t), matching.latest_available_by_night(t.inventory, as_of))
 
 
 def _per_order(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     open_orders = _open_orders(t)
-    nightly = matching.nightly_availability(open_orders, _snapshot(t, as_of))
+    nightly = matching.match_nights(open_orders, matching.latest_available_by_night(t.inventory, as_of))
     return matching.minimum_availability_per_order(nightly, open_orders)
 
 

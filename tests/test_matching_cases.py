@@ -129,3 +129,14 @@ def test_time_of_day_is_cut_to_the_calendar_day(spark):
     open_orders = _orders(spark, [(1, {"Bed1"}, T(2026, 3, 1, 15), T(2026, 3, 2, 11))])
     got = [(r.Date, r.AvailableCount) for r in matching.nightly_availability(open_orders, snapshot).collect()]
     assert got == [(D(2026, 3, 1), 2)]
+
+
+def test_fused_night_sums_equal_snapshot_then_sums(spark, tables_odd):
+    from lodgeflow.operators import inventory
+    from lodgeflow.sources.tables import read_table
+
+    inv = read_table(spark, tables_odd, "inventory")
+    for day in ("2026-01-15", "2026-01-14"):
+        fused = matching.latest_available_by_night(inv, day)
+        staged = matching.available_by_night(inventory.latest_snapshot(inv, day))
+        assert sorted(fused.collect()) == sorted(staged.select(*fused.columns).collect())
