@@ -323,6 +323,16 @@ def reply_archive_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def union_extracts(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of extract batches by column name; repeated rows stay."""
+    if not frames:
+        raise ValueError("union_extracts needs at least one frame")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Malformed documents with their path, for the quarantine sink."""
     return parsed.filter(F.col("verdict") == MALFORMED).select("file_name", "body")

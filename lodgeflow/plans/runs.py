@@ -21,7 +21,7 @@ from lodgeflow.operators import alerts, inventory, matching, offers, orders, pla
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, _as_date
 from lodgeflow.session import work_dir
 from lodgeflow.sources import sinks
-from lodgeflow.sources.tables import Tables
+from lodgeflow.sources.tables import Tables, response_source
 
 
 def _now() -> dt.datetime:
@@ -111,10 +111,13 @@ def availability_refresh_run(spark: SparkSession, tables_root: str, as_of=DEFAUL
 
 
 def offer_refresh_run(spark: SparkSession, tables_root: str, run_ts=None,
-                      output_root: str | None = None) -> DataFrame:
+                      output_root: str | None = None, replies_path: str | None = None,
+                      json_lines: bool = False) -> DataFrame:
     """Demand to lookup plan, fetch ledger, offer tables and summaries.
 
-    Fetching is outside the run: the archive of replies is an input. The
+    Fetching is outside the run: the archive of replies is an input, either
+    the `fetch_replies` table or, with `replies_path`, a folder of reply
+    files (one document per file, or JSON Lines with `json_lines`). The
     offer, daily and summary extracts are also written as CSV files named
     with the run time; the ledger is written as CSV and as JSON with its
     summary. Malformed replies are quarantined with their paths.
@@ -130,7 +133,8 @@ def offer_refresh_run(spark: SparkSession, tables_root: str, run_ts=None,
     rejects = w.table("request_rejects", planning.request_rejects(demand, mapping))
 
     parsed_path = w.path("_parsed_replies")
-    sinks.write_table(offers.parse_replies(t.fetch_replies), parsed_path)
+    replies = t.fetch_replies if replies_path is None else response_source(spark, replies_path, json_lines)
+    sinks.write_table(offers.parse_replies(replies), parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
     ledger = w.table("fetch_ledger", planning.fetch_ledger(plan, parsed))

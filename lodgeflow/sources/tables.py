@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow import schemas
 
@@ -68,3 +69,26 @@ def csv_source(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def response_source(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+    """Read archived reply documents from files as (`file_name`, `body`) rows.
+
+    By default each file is one document (pretty-printed or compact JSON) and
+    is read whole; with `json_lines` every line of every file is a document,
+    as written by the archive sink. The path of the source file is kept (with
+    the line number for JSON Lines, so names stay unique), and documents are
+    parsed later by `offers.parse_replies` with the declared schema, so an
+    unreadable file becomes a 'malformed' verdict instead of failing the job.
+    """
+    if json_lines:
+        lines = spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("value").alias("body"),
+            F.monotonically_increasing_id().alias("_line"),
+        )
+        return lines.filter(F.length(F.trim("body")) > 0).select(
+            F.concat(F.col("file_path"), F.lit("#"), F.col("_line").cast("string")).alias("file_name"), "body"
+        )
+    docs = spark.read.text(path, wholetext=True)
+    return docs.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
