@@ -18,7 +18,8 @@ from lodgeflow.schemas import SNAPSHOT_COLUMNS
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
+    """A calendar day from a date, datetime or ISO string."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -33,7 +34,7 @@ def live_rows_of_day(inventory: DataFrame, as_of) -> DataFrame:
     reaches the Parquet reader (and partition pruning, when the table is
     partitioned by creation day). A null `IsDeleted` is not live.
     """
-    day = _as_date(as_of)
+    day = as_date(as_of)
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     return inventory.filter(

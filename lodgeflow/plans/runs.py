@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import alerts, inventory, matching, offers, orders, planning, reports
-from lodgeflow.operators.inventory import DEFAULT_AS_OF, _as_date
+from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
 from lodgeflow.session import work_dir
 from lodgeflow.sources import sinks
 from lodgeflow.sources.tables import Tables, response_source
@@ -65,7 +65,7 @@ def availability_refresh_run(spark: SparkSession, tables_root: str, as_of=DEFAUL
     minima and their reports, the overall bottleneck reports and
     alert_candidates. Sending alerts is not part of the run.
     """
-    day = _as_date(as_of)
+    day = as_date(as_of)
     run_ts = run_ts or _now()
     out = output_root or default_output(spark, "availability", tables_root, day.isoformat())
     t = Tables(spark, tables_root)

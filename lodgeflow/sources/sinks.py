@@ -51,6 +51,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.isFile(hpath)
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process has just written."""
     fs, hpath = _fs(spark, path)

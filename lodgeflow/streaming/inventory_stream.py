@@ -17,10 +17,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.inventory import DEFAULT_AS_OF, _as_date, live_rows_of_day
+from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date, live_rows_of_day
 from lodgeflow.plans.runs import default_output
 from lodgeflow.schemas import INVENTORY, SNAPSHOT_COLUMNS
-from lodgeflow.sources.sinks import path_exists
+from lodgeflow.sources.sinks import path_exists, path_is_file
 from lodgeflow.sources.tables import table_path
 
 BUCKETS = 64
@@ -45,7 +45,7 @@ def _stream_source(spark: SparkSession, tables_root: str, max_files_per_trigger)
     reader = spark.readStream.schema(INVENTORY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if path_is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
@@ -53,7 +53,7 @@ def _stream_source(spark: SparkSession, tables_root: str, max_files_per_trigger)
 def start_inventory_stream(spark: SparkSession, source: DataFrame, state_path: str, checkpoint: str,
                            as_of=DEFAULT_AS_OF, available_now: bool = True):
     """Start the upserting stream over `source`; returns the StreamingQuery."""
-    day = _as_date(as_of)
+    day = as_date(as_of)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -94,7 +94,7 @@ def inventory_latest_stream(spark: SparkSession, tables_root: str, as_of=DEFAULT
     work folder, keyed by the input folder and day); calling again resumes
     from the checkpoint and only processes newly arrived files.
     """
-    day = _as_date(as_of)
+    day = as_date(as_of)
     out = output_root or default_output(spark, "inventory_latest", tables_root, day.isoformat())
     state_path, checkpoint = f"{out}/latest", f"{out}/_checkpoint"
     query = start_inventory_stream(

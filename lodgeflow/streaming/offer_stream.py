@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import offers
 from lodgeflow.plans.runs import default_output
 from lodgeflow.schemas import FETCH_REPLIES
-from lodgeflow.sources.sinks import path_exists
+from lodgeflow.sources.sinks import path_exists, path_is_file
 from lodgeflow.sources.tables import table_path
 
 
@@ -27,7 +27,7 @@ def _stream_source(spark: SparkSession, tables_root: str, max_files_per_trigger)
     reader = spark.readStream.schema(FETCH_REPLIES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if path_is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 

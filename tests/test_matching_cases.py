@@ -140,3 +140,18 @@ def test_fused_night_sums_equal_snapshot_then_sums(spark, tables_odd):
         fused = matching.latest_available_by_night(inv, day)
         staged = matching.available_by_night(inventory.latest_snapshot(inv, day))
         assert sorted(fused.collect()) == sorted(staged.select(*fused.columns).collect())
+
+
+def test_approximate_resort_summary_is_within_five_percent(spark, tables_01):
+    from lodgeflow.plans import queries
+
+    exact = {r.Resort: r for r in queries.resort_summary(spark, tables_01).collect()}
+    approx = {r.Resort: r for r in queries.resort_summary_approx(spark, tables_01).collect()}
+    assert exact.keys() == approx.keys()
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.Total_Date_Records, a.Total_Available, a.Avg_Available) == \
+            (e.Total_Date_Records, e.Total_Available, e.Avg_Available)
+        for col in ("Unique_Orders", "Unique_BedTypes"):
+            assert abs(a[col] - e[col]) <= 0.05 * e[col]
+            assert e[col] == 0 or a[col] >= 1
