@@ -167,4 +167,6 @@ def snapshot_history_backfill_run(spark: SparkSession, tables_root: str,
     out = output_root or default_output(spark, "snapshot_history", tables_root)
     history = inventory.snapshot_history(Tables(spark, tables_root).inventory)
     sinks.partitioned_history_sink(history, out, "snapshot_date")
-    return spark.read.parquet(out)
+    days = history.select("snapshot_date").distinct()
+    written = spark.read.parquet(out).join(days, "snapshot_date", "left_semi")
+    return written.select(*history.columns)
