@@ -407,3 +407,129 @@ FROM ledger"""
 SUCCESSFUL_FETCH_PREVIEW = _with(_DEMAND) + """
 SELECT * FROM ledger WHERE status = 'SUCCESS'
 ORDER BY fetch_timestamp NULLS LAST, filepath NULLS LAST LIMIT 3"""
+
+# Reply documents. DuckDB's JSON functions walk the raw text with wildcard
+# paths; explicit nulls in arrays are dropped like missing elements.
+
+_PATH_CLASSES = "$.api_response.resorts[*].resortOfferings[*].accomdationClasses"
+
+_REPLIES = f"""
+docs AS (
+  SELECT file_name, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+  FROM fetch_replies
+),
+checked AS (
+  SELECT file_name, doc,
+    coalesce(json_type(json_extract(doc, '$.request_info')) = 'OBJECT', false) AS has_info,
+    json_type(json_extract(doc, '$.api_response')) AS api_type,
+    json_type(json_extract(doc, '$.api_response.resorts')) AS resorts_type,
+    json_extract_string(doc, '$.api_response.status') AS status,
+    len(list_filter(
+      list_concat(list_concat(
+        coalesce(json_extract_string(doc, '{_PATH_CLASSES}[*].totalPointsBeforeDiscount'), []),
+        coalesce(json_extract_string(doc, '{_PATH_CLASSES}[*].totalPointsAfterDiscount'), [])),
+        coalesce(json_extract_string(doc, '{_PATH_CLASSES}[*].calendarDays[*].inventoryOfferings[*].availableCount'), [])),
+      lambda x: x IS NOT NULL AND NOT regexp_full_match(x, '-?[0-9]+'))) AS bad_numbers,
+    len(list_filter(coalesce(json_extract(doc, '{_PATH_CLASSES}[*]'), []),
+      lambda x: json_type(x) <> 'NULL')) AS n_classes
+  FROM docs
+),
+verdicts AS (
+  SELECT file_name, doc, n_classes,
+    CASE WHEN doc IS NULL OR NOT has_info OR bad_numbers > 0
+              OR api_type NOT IN ('OBJECT', 'NULL')
+              OR (api_type = 'OBJECT' AND resorts_type NOT IN ('ARRAY', 'NULL')) THEN 'malformed'
+         WHEN api_type IS NULL OR api_type = 'NULL'
+              OR (status IS NULL AND (resorts_type IS NULL OR resorts_type = 'NULL')) THEN 'failed'
+         WHEN n_classes = 0 THEN 'no_offers'
+         ELSE 'usable' END AS verdict
+  FROM checked
+),
+resorts AS (
+  SELECT v.file_name, v.doc, g.res, g.r_pos
+  FROM verdicts v,
+  LATERAL (SELECT unnest(l) AS res, generate_subscripts(l, 1) AS r_pos
+           FROM (SELECT json_extract(v.doc, '$.api_response.resorts[*]') AS l)) g
+  WHERE v.verdict = 'usable' AND json_type(g.res) <> 'NULL'
+),
+offerings AS (
+  SELECT r.*, g.off, g.o_pos
+  FROM resorts r,
+  LATERAL (SELECT unnest(l) AS off, generate_subscripts(l, 1) AS o_pos
+           FROM (SELECT coalesce(json_extract(r.res, '$.resortOfferings[*]'), []) AS l)) g
+  WHERE json_type(g.off) <> 'NULL'
+),
+classes AS (
+  SELECT o.*, g.cls, g.c_pos
+  FROM offerings o,
+  LATERAL (SELECT unnest(l) AS cls, generate_subscripts(l, 1) AS c_pos
+           FROM (SELECT coalesce(json_extract(o.off, '$.accomdationClasses[*]'), []) AS l)) g
+  WHERE json_type(g.cls) <> 'NULL'
+),
+offer_rows AS (
+  SELECT file_name, r_pos, o_pos, c_pos,
+    TRY_CAST(json_extract_string(doc, '$.request_info.resort_id') AS BIGINT) AS resort_id,
+    coalesce(json_extract_string(doc, '$.request_info.check_in'), '') AS check_in,
+    coalesce(json_extract_string(doc, '$.request_info.check_out'), '') AS check_out,
+    coalesce(json_extract_string(res, '$.name'), 'Unknown Resort') AS resort_name,
+    coalesce(json_extract_string(cls, '$.unitType'), '') AS unit_type,
+    coalesce(TRY_CAST(json_extract_string(cls, '$.totalPointsAfterDiscount') AS BIGINT), 0) AS current_points,
+    coalesce(list_min(list_transform(
+      list_filter(coalesce(json_extract(cls, '$.calendarDays[*]'), []), lambda d: json_type(d) <> 'NULL'),
+      lambda d: greatest(0, coalesce(list_max(list_transform(
+        list_filter(coalesce(json_extract(d, '$.inventoryOfferings[*]'), []), lambda e: json_type(e) <> 'NULL'),
+        lambda e: coalesce(TRY_CAST(json_extract_string(e, '$.availableCount') AS BIGINT), 0))), 0)))), 0)
+      AS available_count
+  FROM classes
+),
+stay_types AS (
+  SELECT resort_id, resort_name, check_in, check_out, unit_type, min((file_name, r_pos, o_pos, c_pos)) AS first_seen
+  FROM offer_rows GROUP BY ALL
+),
+summary AS (
+  SELECT o.resort_id, o.resort_name, o.check_in, o.check_out,
+    CAST(sum(o.available_count) AS BIGINT) AS total_available_units,
+    (SELECT string_agg(t.unit_type, ', ' ORDER BY t.first_seen) FROM stay_types t
+      WHERE t.resort_id IS NOT DISTINCT FROM o.resort_id AND t.resort_name = o.resort_name
+        AND t.check_in = o.check_in AND t.check_out = o.check_out) AS unit_types_available,
+    min(o.current_points) AS min_points_required, max(o.current_points) AS max_points_required,
+    count(*) AS accommodation_options
+  FROM offer_rows o GROUP BY o.resort_id, o.resort_name, o.check_in, o.check_out
+)"""
+
+RESPONSE_QUALITY = _with(_REPLIES) + "SELECT file_name, verdict FROM verdicts"
+
+DAILY_BREAKDOWN = _with(_REPLIES) + """
+, days AS (
+  SELECT c.*, d.day
+  FROM classes c,
+  LATERAL (SELECT unnest(coalesce(json_extract(c.cls, '$.calendarDays[*]'), [])) AS day) d
+  WHERE json_type(d.day) <> 'NULL'
+),
+entries AS (
+  SELECT d.*, e.entry
+  FROM days d,
+  LATERAL (SELECT unnest(coalesce(json_extract(d.day, '$.inventoryOfferings[*]'), [])) AS entry) e
+  WHERE json_type(e.entry) <> 'NULL'
+)
+SELECT TRY_CAST(json_extract_string(doc, '$.request_info.resort_id') AS BIGINT) AS resort_id,
+  coalesce(json_extract_string(doc, '$.request_info.check_in'), '') AS check_in,
+  coalesce(json_extract_string(doc, '$.request_info.check_out'), '') AS check_out,
+  coalesce(json_extract_string(res, '$.name'), 'Unknown Resort') AS resort_name,
+  coalesce(json_extract_string(day, '$.date'), '') AS date,
+  coalesce(json_extract_string(cls, '$.unitName'), '') AS unit_name,
+  coalesce(json_extract_string(entry, '$.consumerType'), '') AS consumer_type,
+  coalesce(TRY_CAST(json_extract_string(entry, '$.availableCount') AS BIGINT), 0) AS available_count
+FROM entries"""
+
+OFFER_SUMMARY = _with(_REPLIES) + "SELECT * FROM summary"
+
+TOP_STAYS = _with(_REPLIES) + """
+SELECT resort_id, resort_name, check_in, check_out, total_available_units, accommodation_options
+FROM summary
+ORDER BY total_available_units DESC, resort_id NULLS LAST, resort_name, check_in, check_out LIMIT 5"""
+
+EXTRACTION_SUMMARY = _with(_REPLIES) + """
+SELECT count(*) AS files_processed, count(*) FILTER (WHERE verdict = 'usable' AND n_classes > 0) AS files_with_data,
+  CAST(coalesce(sum(n_classes) FILTER (WHERE verdict = 'usable'), 0) AS BIGINT) AS total_offers
+FROM verdicts"""
