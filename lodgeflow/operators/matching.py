@@ -62,30 +62,31 @@ def stay_nights(open_orders: DataFrame) -> DataFrame:
     )
 
 
-def _bed_sums():
-    """One sum per bed flag (a null flag counts as set) plus the sum over all rows."""
+def _bed_sums(null_flag: bool = True):
+    """One sum per bed flag plus the sum over all rows; a null flag counts as `null_flag`."""
     sums = [
-        F.sum(F.when(F.coalesce(F.col(flag), F.lit(True)), F.col("AvailableCount"))).alias(flag)
+        F.sum(F.when(F.coalesce(F.col(flag), F.lit(null_flag)), F.col("AvailableCount"))).alias(flag)
         for flag in BED_FLAGS
     ]
     return [*sums, F.sum("AvailableCount").alias(_ALL_BEDS)]
 
 
-def available_by_night(snapshot: DataFrame) -> DataFrame:
+def available_by_night(snapshot: DataFrame, null_flag: bool = True) -> DataFrame:
     """Snapshot reduced to one row per (resort, property type, night).
 
-    Holds one sum per bed flag (a null flag counts as set, a row with several
-    flags counts for each) and `_any_bed`, the sum over all rows, for
-    requests without a bed type. Room types are summed together.
+    Holds one sum per bed flag (a null flag counts as set unless `null_flag`
+    is False; a row with several flags counts for each) and `_any_bed`, the
+    sum over all rows, for requests without a bed type. Room types are summed
+    together.
     """
     return (
         snapshot.filter(F.col("ResortId").isNotNull() & F.col("PropertyTypeId").isNotNull())
         .groupBy(*MATCH_KEYS)
-        .agg(*_bed_sums())
+        .agg(*_bed_sums(null_flag))
     )
 
 
-def latest_available_by_night(inventory: DataFrame, as_of) -> DataFrame:
+def latest_available_by_night(inventory: DataFrame, as_of, null_flag: bool = True) -> DataFrame:
     """`available_by_night` of the latest snapshot, computed straight from the inventory.
 
     The live rows of the day are first aggregated per (resort, run, property
@@ -100,19 +101,19 @@ def latest_available_by_night(inventory: DataFrame, as_of) -> DataFrame:
     per_run = (
         live.filter(F.col("PropertyTypeId").isNotNull())
         .groupBy("ResortId", "RunCount", "PropertyTypeId", "Date")
-        .agg(*_bed_sums())
+        .agg(*_bed_sums(null_flag))
     )
     cond = (per_run["ResortId"] == latest_run["ResortId"]) & (per_run["RunCount"] == latest_run["_latest_run"])
     return per_run.join(latest_run, cond, "left_semi").drop("RunCount")
 
 
-def nightly_availability(open_orders: DataFrame, snapshot: DataFrame) -> DataFrame:
+def nightly_availability(open_orders: DataFrame, snapshot: DataFrame, null_flag: bool = True) -> DataFrame:
     """Units available on every night of every open request.
 
     A night with no matching snapshot row, or only null counts, gets 0.
     Requests do not consume units: each request sees the full count.
     """
-    return match_nights(open_orders, available_by_night(snapshot))
+    return match_nights(open_orders, available_by_night(snapshot, null_flag))
 
 
 def match_nights(open_orders: DataFrame, by_night: DataFrame) -> DataFrame:

@@ -25,3 +25,43 @@ def work_dir(spark: SparkSession) -> str:
     spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size of the files under `paths`, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
+def scale_settings(total_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
+                   min_partitions: int = 200) -> dict[str, str]:
+    """Session settings sized to the input.
+
+    Shuffle partitions are chosen so that a partition of the largest shuffle
+    (at most the size of the input) is about `partition_bytes`; adaptive
+    execution then coalesces small ones and splits skewed join partitions.
+    """
+    partitions = max(min_partitions, -(-total_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, paths, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Size the session to the files under `paths` and return what was set."""
+    settings = scale_settings(input_bytes(spark, paths), partition_bytes)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

@@ -155,3 +155,12 @@ def test_approximate_resort_summary_is_within_five_percent(spark, tables_01):
         for col in ("Unique_Orders", "Unique_BedTypes"):
             assert abs(a[col] - e[col]) <= 0.05 * e[col]
             assert e[col] == 0 or a[col] >= 1
+
+
+def test_null_flag_can_count_as_unset(spark):
+    snapshot = _snapshot(spark, [dict(Date=D(2026, 3, 1), Bed1=None, AvailableCount=2),
+                                 dict(Date=D(2026, 3, 1), Bed1=True, AvailableCount=5)])
+    open_orders = _orders(spark, [(1, {"Bed1"}, T(2026, 3, 1), T(2026, 3, 2))])
+    as_set = matching.nightly_availability(open_orders, snapshot).first().AvailableCount
+    as_unset = matching.nightly_availability(open_orders, snapshot, null_flag=False).first().AvailableCount
+    assert (as_set, as_unset) == (7, 5)
