@@ -47,6 +47,9 @@ def scale_settings(total_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
     Shuffle partitions are chosen so that a partition of the largest shuffle
     (at most the size of the input) is about `partition_bytes`; adaptive
     execution then coalesces small ones and splits skewed join partitions.
+    The adaptive broadcast limit applies to sizes measured at run time, so a
+    small side such as the per-resort latest run is broadcast only once its
+    real size is known to be under the limit, and shuffled otherwise.
     """
     partitions = max(min_partitions, -(-total_bytes // partition_bytes))
     return {
@@ -56,6 +59,7 @@ def scale_settings(total_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     }
 
 
