@@ -170,3 +170,35 @@ def snapshot_history_backfill_run(spark: SparkSession, tables_root: str,
     days = history.select("snapshot_date").distinct()
     written = spark.read.parquet(out).join(days, "snapshot_date", "left_semi")
     return written.select(*history.columns)
+
+
+def alert_outbox_run(spark: SparkSession, per_order_path: str, output_root: str, sender: str, recipients,
+                     subject: str | None = None, run_ts=None, default_vendor: str = alerts.DEFAULT_VENDOR,
+                     by_vendor: bool = False) -> DataFrame:
+    """Per-request minima (as written by the availability run) to an outbox table.
+
+    Writes the alert lines and the outbox (one message, or one per vendor
+    with `by_vendor`) under `output_root` and returns the outbox. Nothing is
+    sent: delivery reads the outbox.
+    """
+    run_ts = run_ts or _now()
+    w = _Writer(spark, output_root)
+    per_order = spark.read.parquet(per_order_path)
+    lines = w.table("alert_lines", alerts.alert_lines(alerts.alert_candidates(per_order, default_vendor)))
+    digest = alerts.alert_digest_by_vendor(lines, run_ts) if by_vendor else alerts.alert_digest(lines, run_ts)
+    return w.table("alert_outbox", alerts.alert_outbox(digest, sender, recipients, subject))
+
+
+def reply_archive_run(spark: SparkSession, tables_root: str, output_root: str | None = None) -> DataFrame:
+    """Rewrite the reply archive as JSON Lines envelopes, quarantining unparsable documents.
+
+    Returns the envelope rows; `records/` holds one JSON document per line,
+    `index/` the archive names and flags, `quarantine/` the unparsable
+    documents with their paths.
+    """
+    out = output_root or default_output(spark, "reply_archive", tables_root)
+    parsed = offers.parse_replies(Tables(spark, tables_root).fetch_replies)
+    lines = offers.reply_archive_lines(parsed)
+    unparsable = parsed.filter(~parsed["parses"]).select("file_name", "body")
+    sinks.response_archive_sink(lines, unparsable, out)
+    return lines

@@ -170,3 +170,24 @@ def test_snapshot_filters_reach_the_scan(spark, tables_01):
         assert "GreaterThanOrEqual(CreationDate,2026-01-15T00:00)" in line
         assert "LessThan(CreationDate,2026-01-16T00:00)" in line
     assert "ReadSchema: struct<ResortId:bigint,RunCount:bigint,CreationDate:timestamp_ntz,IsDeleted:boolean>" in plan
+
+
+def test_alert_outbox_run_writes_outbox(spark, tables_01, availability_run):
+    out, counts = availability_run
+    target = tempfile.mkdtemp(prefix="outbox-")
+    box = runs.alert_outbox_run(spark, f"{out}/minimum_availability_per_order", target, "from@example.com",
+                                ["ops@example.com"], run_ts="2026-01-15 12:00:00").collect()
+    assert len(box) == 1 and box[0].recipients == ["ops@example.com"]
+    assert spark.read.parquet(f"{target}/alert_lines").count() == counts["alert_candidates"]
+    by_vendor = runs.alert_outbox_run(spark, f"{out}/minimum_availability_per_order", target, "from@example.com",
+                                      "ops@example.com", run_ts="2026-01-15 12:00:00", by_vendor=True)
+    assert by_vendor.count() == spark.read.parquet(f"{out}/alert_candidates").select("Vendor").distinct().count()
+
+
+def test_reply_archive_run_quarantines_unparsable(spark, tables_01):
+    out = tempfile.mkdtemp(prefix="reply-archive-")
+    lines = runs.reply_archive_run(spark, tables_01, output_root=out)
+    n_lines = lines.count()
+    assert spark.read.text(f"{out}/records").count() == n_lines
+    total = spark.read.parquet(os.path.join(tables_01, "fetch_replies.parquet")).count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == total - n_lines
