@@ -30,17 +30,16 @@ def as_date(value) -> dt.date:
 def live_rows_of_day(inventory: DataFrame, as_of) -> DataFrame:
     """Live rows created on the `as_of` calendar day.
 
-    The day is written as a half-open timestamp range so the predicate
-    reaches the Parquet reader (and partition pruning, when the table is
-    partitioned by creation day). A null `IsDeleted` is not live.
+    The day is written as a half-open range of zone-less timestamps, so the
+    predicate reaches the Parquet reader (and partition pruning, when the
+    table is partitioned by creation day) and does not depend on the session
+    time zone. A null `IsDeleted` is not live.
     """
     day = as_date(as_of)
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
+    start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     return inventory.filter(
-        (F.col("IsDeleted") == F.lit(False))
-        & (F.col("CreationDate") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("CreationDate") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("IsDeleted") == F.lit(False)) & (F.col("CreationDate") >= start) & (F.col("CreationDate") < end)
     )
 
 

@@ -287,7 +287,7 @@ def extraction_summary(parsed: DataFrame) -> DataFrame:
 
 def archive_name(info: Column) -> Column:
     """resort_{id}_{slug}_{check_in}_to_{check_out}_{yyyyMMdd_HHmmss}.json from request_info."""
-    stamp = F.date_format(F.try_to_timestamp(info["fetch_timestamp"]), "yyyyMMdd_HHmmss")
+    stamp = F.date_format(info["fetch_timestamp"].try_cast("timestamp_ntz"), "yyyyMMdd_HHmmss")
     return F.concat(
         F.lit("resort_"), info["resort_id"].cast("string"), F.lit("_"),
         archive_slug(info["resort_name"]), F.lit("_"),

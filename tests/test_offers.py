@@ -228,3 +228,14 @@ def test_refetches_add_twice(spark):
     summary = offers.offer_summary(offers.offer_rows(offers.parse_replies(df), RUN_TS)).first()
     assert summary.accommodation_options == 10
     assert summary.unit_types_available == "STUDIO, 1 BEDROOM, 2 BEDROOM, 3 BEDROOM, 4 BEDROOM"
+
+
+def test_archive_names_do_not_depend_on_session_time_zone(spark, invented):
+    want = {r.file_name: r.archive_name for r in offers.reply_archive_lines(invented).collect()}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = {r.file_name: r.archive_name for r in offers.reply_archive_lines(invented).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == want

@@ -135,3 +135,19 @@ def test_digest_by_vendor_and_outbox(alert_rows):
     assert box.recipients == ["ops@example.com"] and "4" in box.subject
     box = alerts.alert_outbox(digest, "from@example.com", ["b@example.com", "a@example.com"], "Hi").first()
     assert box.recipients == ["b@example.com", "a@example.com"] and box.subject == "Hi"
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, tables_01):
+    from lodgeflow.plans import queries as qs
+
+    before = qs.latest_inventory_snapshot(spark, tables_01).count()
+    stamp = alerts.report_time(dt.datetime(2026, 11, 1, 5, 30))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert qs.latest_inventory_snapshot(spark, tables_01).count() == before
+        assert alerts.report_time(dt.datetime(2026, 11, 1, 5, 30)) == stamp
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    # 05:30 UTC on the day daylight saving time ends is 01:30 EDT.
+    assert stamp == "2026-11-01 01:30:00 (ET)"
