@@ -4,6 +4,7 @@ from lodgeflow.functions.columns import (
     archive_slug,
     bed_label,
     bed_type,
+    coerce_bed_flags,
     discount_percentage,
     normalize_property_type,
     overall_status,
@@ -19,6 +20,7 @@ __all__ = [
     "archive_slug",
     "bed_label",
     "bed_type",
+    "coerce_bed_flags",
     "discount_percentage",
     "normalize_property_type",
     "overall_status",

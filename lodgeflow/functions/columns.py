@@ -61,6 +61,19 @@ def bed_type(prefix: str = "") -> Column:
     return expr
 
 
+def coerce_bed_flags(df, null_flag: bool = True):
+    """Cast whichever bed flags exist to boolean; unreadable or null values become `null_flag`.
+
+    Spark's cast accepts true/false, t/f, yes/no, y/n and 1/0 in any case, so
+    flags read from text files keep their meaning.
+    """
+    out = df
+    for flag in BED_FLAGS:
+        if flag in df.columns:
+            out = out.withColumn(flag, F.coalesce(F.col(flag).try_cast("boolean"), F.lit(null_flag)))
+    return out
+
+
 def bed_label(c) -> Column:
     """Trimmed bed type, BedN -> 'N Bedroom', others unchanged, null -> 'Unknown'."""
     trimmed = F.trim(_col(c))

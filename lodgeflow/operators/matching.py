@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.columns import bed_type, normalize_property_type
+from lodgeflow.functions.columns import bed_type, coerce_bed_flags, normalize_property_type
 from lodgeflow.operators.inventory import live_rows_of_day
 from lodgeflow.operators.orders import stay_is_valid
 from lodgeflow.schemas import BED_FLAGS
@@ -80,7 +80,8 @@ def available_by_night(snapshot: DataFrame, null_flag: bool = True) -> DataFrame
     together.
     """
     return (
-        snapshot.filter(F.col("ResortId").isNotNull() & F.col("PropertyTypeId").isNotNull())
+        coerce_bed_flags(snapshot, null_flag)
+        .filter(F.col("ResortId").isNotNull() & F.col("PropertyTypeId").isNotNull())
         .groupBy(*MATCH_KEYS)
         .agg(*_bed_sums(null_flag))
     )

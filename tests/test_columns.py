@@ -67,3 +67,11 @@ def test_risk_level_order(spark):
     df = spark.createDataFrame([(v,) for v in [0, 1, -1, 2, 3, 4]], "m bigint")
     got = [r.k for r in df.select(C.risk_level("m").alias("k")).collect()]
     assert got == ["Critical", "High Risk", "High Risk", "Medium Risk", "Medium Risk", "Low Risk"]
+
+
+def test_coerce_bed_flags_from_text(spark):
+    df = spark.createDataFrame([("true", "0", None, "YES", "x")], "Studio string, Bed1 string, Bed2 string, "
+                               "Bed3 string, Other string")
+    row = C.coerce_bed_flags(df).first()
+    assert (row.Studio, row.Bed1, row.Bed2, row.Bed3, row.Other) == (True, False, True, True, "x")
+    assert C.coerce_bed_flags(df, null_flag=False).first().Bed2 is False
