@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.columns import percent, pyround
@@ -144,3 +144,38 @@ def ordered_preview(df: DataFrame, order_by, n: int) -> DataFrame:
 
 def snapshot_preview(snapshot: DataFrame, n: int = 10) -> DataFrame:
     return ordered_preview(snapshot, ["ResortId", "PropertyTypeId", "RoomTypeId", "Date"], n)
+
+
+def snapshot_changes(history: DataFrame) -> DataFrame:
+    """Units gained or lost per resort, property type and night between consecutive snapshots.
+
+    `history` is the output of `snapshot_history`. For every resort and each
+    pair of consecutive scrape days on which it has a snapshot, the total
+    available units per (property type, night) on both days are compared; a
+    night present on only one of the two days counts 0 on the other. The
+    consecutive days come from a window over each resort's few snapshot
+    days (one row per day), never over its inventory rows.
+    """
+    units = history.groupBy("snapshot_date", "ResortId", "PropertyTypeId", "Date").agg(
+        F.coalesce(F.sum("AvailableCount"), F.lit(0)).cast("bigint").alias("units")
+    )
+    days = history.select("ResortId", "snapshot_date").distinct()
+    order = Window.partitionBy("ResortId").orderBy("snapshot_date")
+    pairs = days.withColumn("previous_snapshot", F.lag("snapshot_date").over(order)).filter(
+        F.col("previous_snapshot").isNotNull()
+    )
+    after = units.join(pairs, ["ResortId", "snapshot_date"]).withColumnRenamed("units", "units_after")
+    before = (
+        units.withColumnRenamed("snapshot_date", "previous_snapshot")
+        .join(pairs, ["ResortId", "previous_snapshot"])
+        .withColumnRenamed("units", "units_before")
+    )
+    keys = ["ResortId", "PropertyTypeId", "Date", "previous_snapshot", "snapshot_date"]
+    b, a = before.alias("b"), after.alias("a")
+    cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys]
+    both = b.join(a, cond, "full")
+    out = [F.coalesce(F.col(f"b.{k}"), F.col(f"a.{k}")).alias(k) for k in keys]
+    units_before = F.coalesce(F.col("b.units_before"), F.lit(0)).cast("bigint")
+    units_after = F.coalesce(F.col("a.units_after"), F.lit(0)).cast("bigint")
+    return both.select(*out, units_before.alias("units_before"), units_after.alias("units_after"),
+                       (units_after - units_before).alias("change"))

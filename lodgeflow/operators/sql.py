@@ -533,3 +533,37 @@ EXTRACTION_SUMMARY = _with(_REPLIES) + """
 SELECT count(*) AS files_processed, count(*) FILTER (WHERE verdict = 'usable' AND n_classes > 0) AS files_with_data,
   CAST(coalesce(sum(n_classes) FILTER (WHERE verdict = 'usable'), 0) AS BIGINT) AS total_offers
 FROM verdicts"""
+
+SNAPSHOT_CHANGES = """
+WITH live AS (
+  SELECT *, CAST(CreationDate AS DATE) AS snapshot_date FROM inventory WHERE IsDeleted = false
+),
+ranked AS (
+  SELECT *, max(RunCount) OVER (PARTITION BY snapshot_date, ResortId) AS top_run FROM live
+),
+history AS (SELECT * FROM ranked WHERE RunCount = top_run),
+units AS (
+  SELECT snapshot_date, ResortId, PropertyTypeId, Date, CAST(coalesce(sum(AvailableCount), 0) AS BIGINT) AS units
+  FROM history GROUP BY ALL
+),
+days AS (SELECT DISTINCT ResortId, snapshot_date FROM history),
+pairs AS (
+  SELECT d.ResortId, d.snapshot_date,
+    (SELECT max(p.snapshot_date) FROM days p WHERE p.ResortId = d.ResortId AND p.snapshot_date < d.snapshot_date)
+      AS previous_snapshot
+  FROM days d
+),
+keyed AS (
+  SELECT p.ResortId, u.PropertyTypeId, u.Date, p.previous_snapshot, p.snapshot_date
+  FROM pairs p JOIN units u ON u.ResortId = p.ResortId AND u.snapshot_date IN (p.snapshot_date, p.previous_snapshot)
+  WHERE p.previous_snapshot IS NOT NULL
+  GROUP BY ALL
+)
+SELECT k.ResortId, k.PropertyTypeId, k.Date, k.previous_snapshot, k.snapshot_date,
+  coalesce(b.units, 0) AS units_before, coalesce(a.units, 0) AS units_after,
+  coalesce(a.units, 0) - coalesce(b.units, 0) AS change
+FROM keyed k
+LEFT JOIN units b ON b.ResortId = k.ResortId AND b.snapshot_date = k.previous_snapshot
+  AND b.PropertyTypeId IS NOT DISTINCT FROM k.PropertyTypeId AND b.Date = k.Date
+LEFT JOIN units a ON a.ResortId = k.ResortId AND a.snapshot_date = k.snapshot_date
+  AND a.PropertyTypeId IS NOT DISTINCT FROM k.PropertyTypeId AND a.Date = k.Date"""

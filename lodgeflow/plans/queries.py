@@ -114,6 +114,10 @@ def snapshot_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     return inventory.snapshot_history(Tables(spark, root).inventory)
 
 
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.snapshot_changes(inventory.snapshot_history(Tables(spark, root).inventory))
+
+
 # Matching and its reports.
 
 def nightly_availability(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -100,3 +100,18 @@ def test_status_and_vendor_are_parameters(spark):
     assert [r.OrderId for r in confirmed.collect()] == [5]
     other = orders.open_order_extract(stay, listings, resorts, codes, bookings, vendor_id=5)
     assert [(r.OrderId, r.Vendor) for r in other.collect()] == [(6, "Other Vendor")]
+
+
+def test_snapshot_changes_between_consecutive_days(spark):
+    def row(i, resort, night, count, created):
+        return (i, resort, 1, 1, False, True, False, False, False, D(2026, 3, night), count, 1, created, False)
+
+    inv = spark.createDataFrame([
+        row(0, 1, 1, 5, YESTERDAY), row(1, 1, 3, 4, YESTERDAY),
+        row(2, 1, 1, 3, DAY), row(3, 1, 2, 2, DAY),
+        row(4, 2, 1, 9, DAY),
+    ], INVENTORY)
+    changes = inventory.snapshot_changes(inventory.snapshot_history(inv))
+    got = sorted((r.ResortId, r.Date.day, r.units_before, r.units_after, r.change) for r in changes.collect())
+    assert got == [(1, 1, 5, 3, -2), (1, 2, 0, 2, 2), (1, 3, 4, 0, -4)]
+    assert {(r.previous_snapshot, r.snapshot_date) for r in changes.collect()} == {(D(2026, 1, 14), D(2026, 1, 15))}
