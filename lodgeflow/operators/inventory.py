@@ -159,7 +159,8 @@ def snapshot_changes(history: DataFrame) -> DataFrame:
     units = history.groupBy("snapshot_date", "ResortId", "PropertyTypeId", "Date").agg(
         F.coalesce(F.sum("AvailableCount"), F.lit(0)).cast("bigint").alias("units")
     )
-    days = history.select("ResortId", "snapshot_date").distinct()
+    # Derived from `units`, so every branch shares one aggregated exchange.
+    days = units.select("ResortId", "snapshot_date").distinct()
     order = Window.partitionBy("ResortId").orderBy("snapshot_date")
     pairs = days.withColumn("previous_snapshot", F.lag("snapshot_date").over(order)).filter(
         F.col("previous_snapshot").isNotNull()
