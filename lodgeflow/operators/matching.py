@@ -8,7 +8,7 @@ night then needs a single equi-join lookup, which cannot fan out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.columns import bed_type, coerce_bed_flags, normalize_property_type
@@ -119,6 +119,14 @@ def nightly_availability(open_orders: DataFrame, snapshot: DataFrame, null_flag:
 
 def match_nights(open_orders: DataFrame, by_night: DataFrame) -> DataFrame:
     """Nightly match of the requests against per-night sums (see `available_by_night`)."""
+    return match_nights_with_details(open_orders, by_night).select(*NIGHTLY_COLUMNS)
+
+
+DETAIL_COLUMNS = ("RoomType", "PropertyType", "Vendor")
+
+
+def match_nights_with_details(open_orders: DataFrame, by_night: DataFrame) -> DataFrame:
+    """`match_nights` that also carries each row's room type, property type and vendor."""
     nights = stay_nights(open_orders)
     n, s = nights.alias("n"), by_night.alias("s")
     cond = [F.col(f"n.{k}") == F.col(f"s.{k}") for k in MATCH_KEYS]
@@ -129,6 +137,7 @@ def match_nights(open_orders: DataFrame, by_night: DataFrame) -> DataFrame:
         F.coalesce(pick, F.lit(0)).cast("bigint").alias(c) if c == "AvailableCount" else F.col(f"n.{c}").alias(c)
         for c in NIGHTLY_COLUMNS
     ]
+    columns += [F.col(f"n.{c}").alias(c) for c in DETAIL_COLUMNS]
     return n.join(s, cond, "left").select(*columns)
 
 
@@ -152,3 +161,32 @@ def minimum_availability_per_order(nightly: DataFrame, open_orders: DataFrame) -
         .agg(F.min("AvailableCount").alias("Min_Available"))
     )
     return minima.join(order_details(open_orders), "OrderId", "left").select(*PER_ORDER_COLUMNS)
+
+
+def minimum_availability_from_nights(nights: DataFrame) -> DataFrame:
+    """`minimum_availability_per_order` computed from the nights alone, in one pass.
+
+    `nights` comes from `match_nights_with_details`. Rows of one request are
+    copies in the order table, so all extract rows of a request share its
+    dates and either all have nights or none do; the request's distinct
+    details can therefore be collected from its nights. Each group collects
+    its small set of details next to its minimum; a window over the request
+    (one row per group, a handful per request) unites the sets of all its
+    groups, including groups without a bed type, before those are dropped.
+    This avoids building the open-order extract a second time.
+    """
+    detail = F.struct(
+        F.col("RoomType").alias("RoomType"),
+        normalize_property_type("PropertyType").alias("PropertyType"),
+        F.col("Vendor").alias("Vendor"),
+    )
+    groups = nights.groupBy("OrderId", "Resort", "BedType", "Arrival", "Departure").agg(
+        F.min("AvailableCount").alias("Min_Available"), F.collect_set(detail).alias("_details")
+    )
+    every = F.array_distinct(F.flatten(F.collect_list("_details").over(Window.partitionBy("OrderId"))))
+    return (
+        groups.withColumn("_all", every)
+        .filter(F.col("BedType").isNotNull())
+        .select("Resort", "BedType", "Arrival", "Departure", "Min_Available", F.inline("_all"))
+        .select(*PER_ORDER_COLUMNS)
+    )

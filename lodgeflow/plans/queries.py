@@ -37,9 +37,9 @@ def _nightly(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def _per_order(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    open_orders = _open_orders(t)
-    nightly = matching.match_nights(open_orders, matching.latest_available_by_night(t.inventory, as_of))
-    return matching.minimum_availability_per_order(nightly, open_orders)
+    by_night = matching.latest_available_by_night(t.inventory, as_of)
+    nights = matching.match_nights_with_details(_open_orders(t), by_night)
+    return matching.minimum_availability_from_nights(nights)
 
 
 def _overall(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:

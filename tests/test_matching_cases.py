@@ -164,3 +164,38 @@ def test_null_flag_can_count_as_unset(spark):
     as_set = matching.nightly_availability(open_orders, snapshot).first().AvailableCount
     as_unset = matching.nightly_availability(open_orders, snapshot, null_flag=False).first().AvailableCount
     assert (as_set, as_unset) == (7, 5)
+
+
+def test_one_pass_minima_equal_two_input_operator(spark, tables_odd, tables_01):
+    from collections import Counter
+
+    from lodgeflow.operators import inventory
+    from lodgeflow.plans import queries
+    from lodgeflow.sources.tables import Tables
+
+    for root in (tables_odd, tables_01):
+        t = Tables(spark, root)
+        extract = queries.open_order_extract(spark, root)
+        nightly = matching.nightly_availability(extract, inventory.latest_snapshot(t.inventory))
+        two_inputs = Counter(matching.minimum_availability_per_order(nightly, extract).collect())
+        assert Counter(queries.minimum_availability_per_order(spark, root).collect()) == two_inputs
+
+
+def test_details_come_from_every_mapping_of_a_request(spark):
+    snapshot = _snapshot(spark, [dict(Date=D(2026, 3, 1), Bed1=True, AvailableCount=2)])
+    rows = [
+        (1, T(2026, 1, 1), 1, "Resort A", 2, "V", T(2026, 3, 1), T(2026, 3, 2), "N/A", 1, "Garden", 1,
+         False, True, False, False, False, "Open"),
+        (1, T(2026, 1, 1), 1, "Resort A", 2, "V", T(2026, 3, 1), T(2026, 3, 2), "Condo", 1, "Ocean", 2,
+         False, False, False, False, False, "Open"),
+    ]
+    open_orders = spark.createDataFrame(rows, OPEN_SCHEMA)
+    by_night = matching.available_by_night(snapshot)
+    nights = matching.match_nights_with_details(open_orders, by_night)
+    got = sorted((r.BedType, r.Min_Available, r.RoomType, r.PropertyType)
+                 for r in matching.minimum_availability_from_nights(nights).collect())
+    assert got == [("Bed1", 2, "Garden", "None"), ("Bed1", 2, "Ocean", "Condo")]
+    nightly = matching.nightly_availability(open_orders, snapshot)
+    want = sorted((r.BedType, r.Min_Available, r.RoomType, r.PropertyType)
+                  for r in matching.minimum_availability_per_order(nightly, open_orders).collect())
+    assert got == want
