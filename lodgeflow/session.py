@@ -14,17 +14,17 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this must be shared storage that survives executor loss. When
     the setting is absent (a local session, as in tests) a fresh folder is
-    made and registered as the checkpoint folder of this session.
+    made once and registered as this session's checkpoint folder.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="lodgeflow-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lodgeflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def input_bytes(spark: SparkSession, paths) -> int:
