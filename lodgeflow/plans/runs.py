@@ -16,6 +16,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.operators import alerts, inventory, matching, offers, orders, planning, reports
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
@@ -134,7 +135,10 @@ def offer_refresh_run(spark: SparkSession, tables_root: str, run_ts=None,
 
     parsed_path = w.path("_parsed_replies")
     replies = t.fetch_replies if replies_path is None else response_source(spark, replies_path, json_lines)
-    sinks.write_table(offers.parse_replies(replies), parsed_path)
+    # Staged once for all extractors; the raw body is kept only where the quarantine needs it.
+    parsed = offers.parse_replies(replies)
+    body = F.when(F.col("verdict") == offers.MALFORMED, F.col("body")).alias("body")
+    sinks.write_table(parsed.select("file_name", body, "doc", "parses", "verdict"), parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
     ledger = w.table("fetch_ledger", planning.fetch_ledger(plan, parsed))
