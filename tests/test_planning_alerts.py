@@ -151,3 +151,45 @@ def test_results_do_not_depend_on_session_time_zone(spark, tables_01):
         spark.conf.set("spark.sql.session.timeZone", old)
     # 05:30 UTC on the day daylight saving time ends is 01:30 EDT.
     assert stamp == "2026-11-01 01:30:00 (ET)"
+
+
+def _text_of(value):
+    if value is None:
+        return ""
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    return str(value)
+
+
+def test_alert_lines_round_trip_on_real_rows(spark, tables_01):
+    import re
+
+    from lodgeflow.plans import queries as qs
+
+    rows = qs.alert_lines(spark, tables_01).collect()
+    assert rows
+    fields = ["Vendor", "Resort", "Arrival", "Departure", "PropertyType", "RoomType", "BedType",
+              "InventoryCount", "Status"]
+    for r in rows:
+        cells = [html.unescape(c) for c in re.findall(r"<td>(.*?)</td>", r.html_row)]
+        assert cells == [_text_of(r[f]) for f in fields]
+        labelled = [line.split(": ", 1)[1] for line in r.text_block.rstrip("\n").split("\n")]
+        assert labelled == [_text_of(r[f]) for f in fields[:-1]]
+
+
+def test_digest_holds_every_line_in_alert_order(spark, tables_01):
+    from lodgeflow.plans import queries as qs
+
+    lines = qs.alert_lines(spark, tables_01).collect()
+    digest = qs.alert_digest(spark, tables_01, run_ts="2026-01-15 12:00:00").first()
+    order = ["Resort", "BedType", "InventoryCount", "Vendor", "Arrival", "Departure", "PropertyType", "RoomType",
+             "RoomTypeDescription", "Status"]
+
+    def key(r):
+        return tuple((r[c] is None, r[c] if r[c] is not None else "") for c in order)
+
+    expected = "\n".join(r.html_row for r in sorted(lines, key=key))
+    assert expected in digest.html_body
+    assert digest.alert_count == len(lines)
+    assert digest.resort_count == len({r.Resort for r in lines})
+    assert digest.report_time == "2026-01-15 07:00:00 (ET)"
