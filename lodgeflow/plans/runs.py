@@ -36,11 +36,16 @@ def default_output(spark: SparkSession, job: str, tables_root: str, *parts: str)
 
 
 class _Writer:
-    """Writes datasets under one root and records their row counts."""
+    """Writes datasets under one root and records their row counts.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With `csv_reports`, each dataset is also written as a headered CSV report
+    under `reports/`, copied from the written table in the same order.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, csv_reports: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.csv_reports = csv_reports
         self.counts: list[tuple[str, int]] = []
 
     def path(self, name: str) -> str:
@@ -50,6 +55,8 @@ class _Writer:
         sinks.write_table(df, self.path(name), order_by)
         written = self.spark.read.parquet(self.path(name))
         self.counts.append((name, written.count()))
+        if self.csv_reports:
+            sinks.csv_report_sink(written, self.path(f"reports/{name}"), order_by)
         return written
 
     def result(self) -> DataFrame:
@@ -57,20 +64,21 @@ class _Writer:
 
 
 def availability_refresh_run(spark: SparkSession, tables_root: str, as_of=DEFAULT_AS_OF,
-                             output_root: str | None = None, run_ts=None) -> DataFrame:
+                             output_root: str | None = None, run_ts=None, csv_reports: bool = False) -> DataFrame:
     """Orders and inventory to every matching report and the alert rows, for one day.
 
     Writes, in dependency order: open_order_extract, latest_inventory_snapshot
     (history copy plus latest), nightly_availability (requests without nights
     go to a quarantine beside it), the nightly reports, the per-request
     minima and their reports, the overall bottleneck reports and
-    alert_candidates. Sending alerts is not part of the run.
+    alert_candidates. Sending alerts is not part of the run. With
+    `csv_reports`, every dataset is also written as an ordered CSV report.
     """
     day = as_date(as_of)
     run_ts = run_ts or _now()
     out = output_root or default_output(spark, "availability", tables_root, day.isoformat())
     t = Tables(spark, tables_root)
-    w = _Writer(spark, out)
+    w = _Writer(spark, out, csv_reports)
 
     open_orders = w.table(
         "open_order_extract",

@@ -191,3 +191,15 @@ def test_reply_archive_run_quarantines_unparsable(spark, tables_01):
     assert spark.read.text(f"{out}/records").count() == n_lines
     total = spark.read.parquet(os.path.join(tables_01, "fetch_replies.parquet")).count()
     assert spark.read.parquet(f"{out}/quarantine").count() == total - n_lines
+
+
+def test_availability_run_can_write_csv_reports(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="availability-csv-")
+    counts = {r.dataset: r.rows for r in
+              runs.availability_refresh_run(spark, root, output_root=out, csv_reports=True).collect()}
+    report = spark.read.option("header", "true").csv(f"{out}/reports/minimum_availability_per_order")
+    assert report.columns[:5] == ["Resort", "BedType", "Arrival", "Departure", "Min_Available"]
+    assert report.count() == counts["minimum_availability_per_order"]
+    keys = [(r.Resort, r.BedType, int(r.Min_Available)) for r in report.collect()]
+    assert keys == sorted(keys)
