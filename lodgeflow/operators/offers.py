@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lodgeflow.functions.columns import INTEGER_TEXT, archive_slug, discount_percentage
+from lodgeflow.functions.columns import INTEGER_TEXT, archive_slug, discount_percentage, integer_text
 from lodgeflow.schemas import REPLY_DOCUMENT
 
 USABLE, FAILED, NO_OFFERS, MALFORMED = "usable", "failed", "no_offers", "malformed"
@@ -40,17 +40,6 @@ OFFER_COLUMNS = (
     "fetch_timestamp",
 )
 
-DAILY_COLUMNS = (
-    "resort_id",
-    "check_in",
-    "check_out",
-    "resort_name",
-    "date",
-    "unit_name",
-    "consumer_type",
-    "available_count",
-)
-
 
 def _document_schema() -> StructType:
     return StructType(REPLY_DOCUMENT.fields + [StructField(_CORRUPT, StringType())])
@@ -71,7 +60,7 @@ def _bad_integer(c: Column) -> Column:
 
 def _integer(c: Column) -> Column:
     """Integer in a validated JSON string; missing gives 0."""
-    return F.coalesce(c.try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(integer_text(c), F.lit(0).cast("bigint"))
 
 
 def _classes_of(resort: Column) -> Column:

@@ -8,18 +8,6 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.columns import parse_date, product_id
 
 DEMAND_KEYS = ("ResortId", "Resort", "Arrival", "Departure")
-PLAN_COLUMNS = ("ResortId", "Resort", "external_id", "product_id", "check_in", "check_out")
-LEDGER_COLUMNS = (
-    "resort_id",
-    "resort_name",
-    "external_id",
-    "product_id",
-    "check_in",
-    "check_out",
-    "status",
-    "filepath",
-    "fetch_timestamp",
-)
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 NO_MAPPING, BAD_DATE = "no_mapping", "bad_date"
 
