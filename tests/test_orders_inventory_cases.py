@@ -115,3 +115,12 @@ def test_snapshot_changes_between_consecutive_days(spark):
     got = sorted((r.ResortId, r.Date.day, r.units_before, r.units_after, r.change) for r in changes.collect())
     assert got == [(1, 1, 5, 3, -2), (1, 2, 0, 2, 2), (1, 3, 4, 0, -4)]
     assert {(r.previous_snapshot, r.snapshot_date) for r in changes.collect()} == {(D(2026, 1, 14), D(2026, 1, 15))}
+
+
+def test_extract_is_the_same_when_codes_are_not_broadcast(spark, monkeypatch):
+    stay, listings, resorts, codes, bookings = _order_tables(spark)
+    broadcast = sorted(orders.open_order_extract(stay, listings, resorts, codes, bookings).collect())
+    assert orders.is_small(codes, 9) and not orders.is_small(codes, 8)
+    monkeypatch.setattr(orders, "MAX_BROADCAST_CODES", 1)
+    joined = sorted(orders.open_order_extract(stay, listings, resorts, codes, bookings).collect())
+    assert joined == broadcast
