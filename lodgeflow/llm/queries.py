@@ -9,8 +9,10 @@ from lodgeflow.llm.decontamination import contained_items
 from lodgeflow.llm.fingerprints import fingerprints_under_edit
 from lodgeflow.llm.jaccard_join import jaccard_components
 from lodgeflow.llm.language import fit_languages, predict_language
+from lodgeflow.llm.pieces import encode_documents, read_model
 from lodgeflow.llm.quality import fit_quality, score_quality
 from lodgeflow.llm.sharding import balanced_shards
+from lodgeflow.llm.token_files import document_token_counts
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -57,3 +59,13 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return balanced_shards(read(spark, tables, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document, counted in flat token files of the whole corpus."""
+    return document_token_counts(read(spark, tables, "documents"), read_model())
+
+
+def piece_encoding(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of every document, with a tenth of the merges skipped, and whether they decode to its text."""
+    return encode_documents(read(spark, tables, "documents"), read_model())
