@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.text import text_blocks
+from lodgeflow.llm.text import keep_texts, text_blocks
 
 BUCKETS = 1 << 12
 UNKNOWN = "und"
@@ -124,27 +124,38 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 800) -> LanguageCode
     return LanguageCodes.fit(rows, found.column("known").to_pylist())
 
 
-def predict_language(docs: DataFrame, model: LanguageCodes | None, margin: float = 0.2) -> DataFrame:
+def identify(model: LanguageCodes | None, texts: list[str | None],
+             margin: float = 0.2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and ambiguity of each text."""
+    known = np.array([model is not None and has_letter(t) for t in texts], bool)
+    names, score, second = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
+    if known.any():
+        best, top, runner = model.decode(trigram_profile([t for t, k in zip(texts, known) if k]))
+        names[known], score[known], second[known] = np.array(model.languages, object)[best], top, runner
+    return names, np.clip(score, 0, 1), known & (score - second < margin)
+
+
+def predict_language(docs: DataFrame, model: LanguageCodes | None) -> DataFrame:
     """`doc_id`, `lang_pred`, `score` (0 to 1) and `ambiguous` of every row, from its whole text.
 
     A null text, or one without any letter, is `und` with score 0, as is every
     text when there was nothing to learn from. `ambiguous` marks texts whose two
-    best languages are less than `margin` apart. Other columns are ignored.
+    best languages are nearly as likely. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
-        model = shared.value
         for block in text_blocks(batches):
-            texts = block.column("text").to_pylist()
-            known = np.array([model is not None and has_letter(t) for t in texts])
-            names, score, second = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
-            if known.any():
-                best, top, runner = model.decode(trigram_profile([t for t, k in zip(texts, known) if k]))
-                names[known], score[known], second[known] = np.array(model.languages, object)[best], top, runner
+            names, score, ambiguous = identify(shared.value, block.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1)),
-                 pa.array(known & (score - second < margin))], ["doc_id", "lang_pred", "score", "ambiguous"])
+                [block.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(ambiguous)],
+                ["doc_id", "lang_pred", "score", "ambiguous"])
 
     return docs.select("doc_id", "text").mapInArrow(
         predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageCodes | None) -> DataFrame:
+    """Rows, with all their columns, whose text is in a known language; `und` ones go."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_texts(docs, lambda texts: identify(shared.value, texts)[0] != UNKNOWN)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.text import text_blocks, word_hashes
+from lodgeflow.llm.text import keep_texts, text_blocks, word_hashes
 
 BUCKETS = 1 << 16
 #: Byte classes whose share of a text describes its structure.
@@ -148,3 +148,9 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, threshold: float
                 ["doc_id", "score", "predicted"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, predicted int")
+
+
+def keep_quality(docs: DataFrame, model: FactorisationMachine, threshold: float = 0.3) -> DataFrame:
+    """Rows, with all their columns, whose text scores at least `threshold`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_texts(docs, lambda texts: shared.value.score(*features(texts)) >= threshold)

@@ -9,10 +9,16 @@ from lodgeflow.llm.decontamination import contained_items
 from lodgeflow.llm.fingerprints import fingerprints_under_edit
 from lodgeflow.llm.jaccard_join import jaccard_components
 from lodgeflow.llm.language import fit_languages, predict_language
+from lodgeflow.llm.main_text import main_texts
 from lodgeflow.llm.pieces import encode_documents, read_model
 from lodgeflow.llm.quality import fit_quality, score_quality
 from lodgeflow.llm.sharding import balanced_shards
 from lodgeflow.llm.token_files import document_token_counts
+from lodgeflow.llm.url_filter import judge_urls
+
+#: Verdict, host and path of the rules that come before the trained URL filter.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+             ("block", "net", "/es/"), ("block", "net", "/fr/")]
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -69,3 +75,13 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, tables: str) -> DataFrame:
     """Token ids of every document, with a tenth of the merges skipped, and whether they decode to its text."""
     return encode_documents(read(spark, tables, "documents"), read_model())
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_texts(read(spark, tables, "pages"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the trained filter."""
+    return judge_urls(read(spark, tables, "pages"), URL_RULES)

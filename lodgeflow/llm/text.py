@@ -7,11 +7,12 @@ same words, because all those separators are single bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -31,6 +32,15 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, stop - start)
 
 
+def keep_texts(docs: DataFrame, accepted: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """Rows whose text is accepted, with all their columns; `accepted` maps texts to booleans, in the tasks."""
+    def keep(batches):
+        for block in text_blocks(batches):
+            yield block.filter(pa.array(accepted(block.column("text").to_pylist())))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2^64, for positions 0 to n-1."""
     if len(_powers["up"]) < n:
