@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from lodgeflow.llm.text import text_blocks
 
 _UNITS = re.compile(" *[^ ]+| +")
-_CACHED_LENGTH, _CACHED_UNITS = 40, 500_000
+_CACHED_LENGTH, _CACHED_UNITS = 40, 120_000
 _MASK = (1 << 64) - 1
 _NONE = np.iinfo(np.int32).max
 
@@ -198,6 +198,10 @@ class PieceCodec:
         segmenter.learn(set().union(*units))
         return [np.frombuffer(b"".join(map(segmenter.__getitem__, own)), np.int32) for own in units]
 
+    def forget(self) -> None:
+        """Drop the remembered words; called at the end of a task."""
+        self._segmenters.clear()
+
     def encode(self, text: str | None, dropout: float = 0.0, seed: int = 0) -> np.ndarray:
         return self.encode_all([text], dropout, seed)[0]
 
@@ -210,7 +214,7 @@ _codecs: dict[int, PieceCodec] = {}
 
 
 def shared_codec(model: bytes) -> PieceCodec:
-    """One codec per Python worker, so that its words stay known from task to task."""
+    """One codec per Python worker, so that its tables are built once."""
     key = zlib.crc32(model)
     if key not in _codecs:
         _codecs[key] = PieceCodec(model)
@@ -244,6 +248,7 @@ def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed:
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
                 pa.array(np.diff(ends)), pa.array([codec.decode(i) == (t or "") for i, t in zip(ids, texts)]),
             ], ["doc_id", "token_ids", "n_tokens", "lossless"])
+        codec.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, token_ids array<int>, n_tokens long, lossless boolean")

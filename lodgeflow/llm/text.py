@@ -21,12 +21,15 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about `block_bytes` of text; a longer text stays whole."""
+    """Cut record batches so that each holds about `block_bytes` of text; a longer text stays whole.
+
+    Each row counts at least a kilobyte, so that very short texts don't make blocks of very many rows.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        block = np.cumsum(size, dtype=np.int64) // block_bytes
+        block = np.cumsum(size + 1024, dtype=np.int64) // block_bytes
         cuts = np.flatnonzero(np.diff(block)) + 1
         for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)

@@ -49,6 +49,7 @@ def write_token_files(docs: DataFrame, model: bytes, path: str) -> None:
             rows = [id_header(i).tobytes() + ids.astype("<u2").tobytes() for i, ids in
                     zip(block.column("doc_id").to_pylist(), codec.encode_all(block.column("text").to_pylist()))]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["value"])
+        codec.forget()
 
     (docs.select("doc_id", "text").mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
      .write.text(path, compression="gzip", lineSep=SEPARATOR.to_bytes(2, "little").decode()))
