@@ -28,7 +28,7 @@ from lodgeflow.llm.components import connected_components
 from lodgeflow.llm.text import shingle_sets, text_blocks
 from lodgeflow.session import work_dir
 
-CHUNK_DOCS, CHUNK_SHINGLES = 4096, 4_000_000
+CHUNK_DOCS, CHUNK_SHINGLES = 2048, 1_000_000
 LEAF = 32
 
 
@@ -143,14 +143,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     work_dir(docs.sparkSession)
     sets = _sets(docs, width, percent).checkpoint()
-    classes = (sets.where("set_id IS NOT NULL").groupBy("set_id")
-               .agg(F.min("doc_id").alias("class_id")).checkpoint())
-    members = (sets.join(classes, (sets.set_id == classes.set_id) & (sets.doc_id == classes.class_id), "left_semi")
-               .dropDuplicates(["doc_id"]))
+    # Equal sets have equal sizes and probes, so any row of a class can give them.
+    members = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[
+        F.first(c).alias(c) for c in ("n_shingles", "shared_least", "probe")])
+    classes = members.select("set_id", F.col("doc_id").alias("class_id"), "n_shingles").checkpoint()
     blocks = _blocks(members)
 
     # Chunks of a block, so that two of them fit in a task whatever the block's size.
-    sized = blocks.join(members.select(F.col("doc_id").alias("node"), "n_shingles"), "node").checkpoint()
+    sized = blocks.join(classes.select(F.col("class_id").alias("node"), "n_shingles"), "node").checkpoint()
     totals = sized.groupBy("component").agg(F.ceil(F.greatest(
         F.count("*") / CHUNK_DOCS, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks"))
     placed = (sized.join(totals, "component")
@@ -162,8 +162,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         order = np.argsort(ids, kind="stable")
-        texts = table.column("text").take(pa.array(order)).to_pylist()
-        root = linked_roots(shingle_sets(texts, width), percent)
+        sets = [s for block in text_blocks(table.to_batches())
+                for s in shingle_sets(block.column("text").to_pylist(), width)]
+        root = linked_roots([sets[i] for i in order], percent)
         return pa.table({"src": ids[order][root], "dst": ids[order]})
 
     texts = docs.select("doc_id", "text").join(placed, "doc_id").dropDuplicates(["doc_id", "low", "high"])
