@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lodgeflow.functions.columns import INTEGER_TEXT, archive_slug, discount_percentage, integer_text
+from lodgeflow.functions.columns import archive_slug, discount_percentage, integer_text
 from lodgeflow.schemas import REPLY_DOCUMENT
 
 USABLE, FAILED, NO_OFFERS, MALFORMED = "usable", "failed", "no_offers", "malformed"
@@ -54,13 +54,19 @@ def _any(arr: Column, pred) -> Column:
     return F.coalesce(F.exists(_present(arr), pred), F.lit(False))
 
 
+def _text(c: Column) -> Column:
+    return F.try_variant_get(c, "$", "string")
+
+
 def _bad_integer(c: Column) -> Column:
-    return c.isNotNull() & ~c.rlike(INTEGER_TEXT)
+    """True for anything but a missing value, a null or a string of an optional minus and digits."""
+    written_as_text = (F.schema_of_variant(c) == "STRING") & _text(c).rlike(r"\A-?[0-9]+\z")
+    return c.isNotNull() & ~F.is_variant_null(c) & ~written_as_text
 
 
 def _integer(c: Column) -> Column:
     """Integer in a validated JSON string; missing gives 0."""
-    return F.coalesce(integer_text(c), F.lit(0).cast("bigint"))
+    return F.coalesce(integer_text(_text(c)), F.lit(0).cast("bigint"))
 
 
 def _classes_of(resort: Column) -> Column:
@@ -71,7 +77,8 @@ def _classes_of(resort: Column) -> Column:
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Parse each reply body and give it one verdict.
 
-    Output keeps `file_name`, `body`, the parsed `doc` struct and `verdict`:
+    Output keeps `file_name`, `body`, the parsed `doc` struct, `parses` (one
+    complete JSON object), `answered` (the response has a non-null field) and `verdict`:
     'malformed' when the body is not one complete JSON object, lacks
     `request_info`, or holds a count or point value that is not an integer
     string; 'failed' when `api_response` is missing, null or has no non-null
@@ -84,9 +91,13 @@ def parse_replies(replies: DataFrame) -> DataFrame:
                                                  "columnNameOfCorruptRecord": _CORRUPT}).alias("doc"),
     )
     doc = F.col("doc")
-    trimmed = F.trim(F.col("body"))
-    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parses = doc.isNotNull() & doc[_CORRUPT].isNull() & whole_object
+    # In brackets, a body with anything before or after its object is no list of one object.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parsed = parsed.withColumn("_objects", F.try_variant_get(listed, "$", "array<map<string,variant>>"))
+    complete = F.coalesce((F.size("_objects") == 1) & F.get("_objects", F.lit(0)).isNotNull(), F.lit(False))
+    parses = complete & doc.isNotNull() & doc[_CORRUPT].isNull()
+    reply = F.try_variant_get(F.get("_objects", F.lit(0))["api_response"], "$", "map<string,variant>")
+    answered = F.coalesce(F.exists(F.map_values(reply), lambda v: v.isNotNull() & ~F.is_variant_null(v)), F.lit(False))
 
     api = doc["api_response"]
     bad_numbers = _any(api["resorts"], lambda r: _any(r["resortOfferings"], lambda o: _any(
@@ -99,19 +110,25 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     has_class = _any(api["resorts"], lambda r: F.size(_classes_of(r)) > 0)
     verdict = (
         F.when(~parses | doc["request_info"].isNull() | bad_numbers, F.lit(MALFORMED))
-        .when(api.isNull() | (api["status"].isNull() & api["resorts"].isNull()), F.lit(FAILED))
+        .when(~answered, F.lit(FAILED))
         .when(~has_class, F.lit(NO_OFFERS))
         .otherwise(F.lit(USABLE))
     )
-    return parsed.withColumn("parses", parses).withColumn("verdict", verdict)
+    return (parsed.withColumn("parses", parses).withColumn("answered", answered).withColumn("verdict", verdict)
+            .drop("_objects"))
 
 
 def response_quality(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_name", "verdict")
 
 
-def _usable(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("verdict") == USABLE)
+def _usable_resorts() -> Column:
+    """Resorts of a usable document, else null.
+
+    Unpacked with an outer generator and filtered afterwards: a filter on the
+    verdict itself would move below the parse and repeat it.
+    """
+    return F.when(F.col("verdict") == USABLE, _present(F.col("doc.api_response.resorts")))
 
 
 def _request_fields() -> list[Column]:
@@ -153,10 +170,9 @@ def offer_rows(parsed: DataFrame, run_ts) -> DataFrame:
     Besides the offer columns it keeps `file_name` and the resort, offering
     and class positions, which fix the first-seen order of unit types.
     """
-    resorts = _usable(parsed).select(
-        "file_name", *_request_fields(),
-        F.posexplode(_present(F.col("doc.api_response.resorts"))).alias("r_pos", "resort"),
-    )
+    resorts = parsed.select(
+        "file_name", *_request_fields(), F.posexplode_outer(_usable_resorts()).alias("r_pos", "resort"),
+    ).filter(F.col("resort").isNotNull())
     offerings = resorts.select(
         "*", F.posexplode(_present(F.col("resort.resortOfferings"))).alias("o_pos", "offering")
     )
@@ -192,9 +208,9 @@ def offer_details(parsed: DataFrame, run_ts) -> DataFrame:
 
 def daily_breakdown(parsed: DataFrame) -> DataFrame:
     """One row per inventory entry per day; an empty list at any level gives no row."""
-    resorts = _usable(parsed).select(
-        *_request_fields(), F.explode(_present(F.col("doc.api_response.resorts"))).alias("resort")
-    )
+    resorts = parsed.select(
+        *_request_fields(), F.explode_outer(_usable_resorts()).alias("resort")
+    ).filter(F.col("resort").isNotNull())
     classes = resorts.select(
         "*",
         F.explode(F.flatten(F.transform(_present(F.col("resort.resortOfferings")),

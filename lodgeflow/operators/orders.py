@@ -25,28 +25,11 @@ OPEN_ORDER_COLUMNS = (
 )
 
 
-# Largest code table that is broadcast without further thought.
-MAX_BROADCAST_CODES = 100_000
-
-
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def code_lookup(code_names: DataFrame, code_set: str, id_col: str, name_col: str,
-                broadcast: bool = True) -> DataFrame:
-    """One small lookup (`id_col`, `name_col`) out of the shared code table.
-
-    With `broadcast` (the caller has checked the table's size) the lookup is
-    broadcast, so joining it never shuffles the fact side; otherwise the join
-    is left to adaptive execution, which broadcasts only below its measured
-    size limit.
-    """
-    lookup = code_names.filter(F.col("code_set") == code_set).select(
+def code_lookup(code_names: DataFrame, code_set: str, id_col: str, name_col: str) -> DataFrame:
+    """One lookup (`id_col`, `name_col`) out of the shared code table; Spark broadcasts it by its measured size."""
+    return code_names.filter(F.col("code_set") == code_set).select(
         F.col("code_id").alias(id_col), F.col("name").alias(name_col)
     )
-    return F.broadcast(lookup) if broadcast else lookup
 
 
 def open_order_extract(stay_orders: DataFrame, listings: DataFrame, resorts: DataFrame,
@@ -61,16 +44,12 @@ def open_order_extract(stay_orders: DataFrame, listings: DataFrame, resorts: Dat
     collapse while a listing mapped to two units yields two rows.
 
     Bookings are accepted for interface parity but cannot change the result:
-    they only ever joined as optional matches under the final DISTINCT.
-    The code lookups are broadcast after a bounded check that the code table
-    is small (a fixed list of a few dozen codes in practice).
-    """
+    they only ever joined as optional matches under the final DISTINCT.    """
     del order_bookings
-    small = is_small(code_names, MAX_BROADCAST_CODES)
     sources = code_names.filter(F.col("code_set") == "source").select(F.col("code_id").alias("SourceId"))
     orders = (
         stay_orders.filter(F.col("StatusId") == status_id)
-        .join(F.broadcast(sources) if small else sources, "SourceId", "left_semi")
+        .join(sources, "SourceId", "left_semi")
         .select(
             "OrderId",
             F.col("CreatedOn").alias("Dated"),
@@ -86,13 +65,13 @@ def open_order_extract(stay_orders: DataFrame, listings: DataFrame, resorts: Dat
     # Dimension side first: listings of the vendor's resorts with their names.
     units = (
         listings.join(vendor_resorts, "ResortId")
-        .join(code_lookup(code_names, "property_type", "PropertyTypeId", "PropertyType", small), "PropertyTypeId")
-        .join(code_lookup(code_names, "room_type", "RoomTypeId", "RoomType", small), "RoomTypeId")
-        .join(code_lookup(code_names, "vendor", "VendorId", "Vendor", small), "VendorId")
+        .join(code_lookup(code_names, "property_type", "PropertyTypeId", "PropertyType"), "PropertyTypeId")
+        .join(code_lookup(code_names, "room_type", "RoomTypeId", "RoomType"), "RoomTypeId")
+        .join(code_lookup(code_names, "vendor", "VendorId", "Vendor"), "VendorId")
     )
     extract = (
         orders.join(units, "ListingId")
-        .join(code_lookup(code_names, "status", "StatusId", "Status", small), "StatusId")
+        .join(code_lookup(code_names, "status", "StatusId", "Status"), "StatusId")
         .select(*OPEN_ORDER_COLUMNS)
     )
     return extract.distinct()

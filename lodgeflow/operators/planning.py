@@ -77,15 +77,16 @@ def fetch_ledger(plan: DataFrame, parsed: DataFrame) -> DataFrame:
     response object counts as failed.
     """
     info = F.col("doc.request_info")
-    api = F.col("doc.api_response")
-    replies = parsed.filter("parses").select(
+    reply = F.when(F.col("parses"), F.struct(
         info["resort_id"].alias("_rid"),
         info["check_in"].alias("_in"),
         info["check_out"].alias("_out"),
         F.col("file_name").alias("filepath"),
         info["fetch_timestamp"].alias("fetch_timestamp"),
-        (api.isNotNull() & (api["status"].isNotNull() | api["resorts"].isNotNull())).alias("_ok"),
-    )
+        F.col("answered").alias("_ok"),
+    ))
+    # Unpacked as a list of one, so that no filter moves below the parse and repeats it.
+    replies = parsed.select(F.explode_outer(F.array(reply)).alias("reply")).select("reply.*")
     cond = (
         (F.col("ResortId") == F.col("_rid"))
         & (F.col("check_in") == F.col("_in"))

@@ -15,22 +15,26 @@ from __future__ import annotations
 AS_OF = "DATE '2026-01-15'"
 
 _OPEN_ORDERS = """
+names AS (SELECT code_set AS kind, code_id AS id, name FROM code_names),
+units AS (
+  SELECT l.* EXCLUDE (ResortId), r.* EXCLUDE (Name), r.Name AS Resort
+  FROM listings l, resorts r
+  WHERE l.ResortId = r.ResortId AND r.VendorId = 2
+),
+wanted AS (
+  SELECT * FROM stay_orders
+  WHERE StatusId = 34 AND EXISTS (FROM names WHERE kind = 'source' AND id = SourceId)
+),
 open_orders AS (
-  SELECT DISTINCT
-    o.OrderId, o.CreatedOn AS Dated, r.ResortId, r.Name AS Resort, r.VendorId, v.name AS Vendor,
-    o.Arrival, o.Departure, pt.name AS PropertyType, l.PropertyTypeId, rt.name AS RoomType, l.RoomTypeId,
-    l.Studio, l.Bed1, l.Bed2, l.Bed3, l.Bed4, st.name AS Status
-  FROM stay_orders o
-  JOIN listings l ON l.ListingId = o.PropertyRef
-  JOIN resorts r ON r.ResortId = l.ResortId
-  JOIN code_names pt ON pt.code_set = 'property_type' AND pt.code_id = l.PropertyTypeId
-  JOIN code_names rt ON rt.code_set = 'room_type' AND rt.code_id = l.RoomTypeId
-  JOIN code_names st ON st.code_set = 'status' AND st.code_id = o.StatusId
-  JOIN code_names v ON v.code_set = 'vendor' AND v.code_id = r.VendorId
-  LEFT JOIN order_bookings ob ON ob.OrderId = o.OrderId
-  WHERE o.StatusId = 34
-    AND o.SourceId IN (SELECT code_id FROM code_names WHERE code_set = 'source')
-    AND r.ResortId IN (SELECT ResortId FROM resorts WHERE VendorId = 2)
+  SELECT DISTINCT OrderId, CreatedOn AS Dated, ResortId, Resort, VendorId, vendor.name AS Vendor, Arrival, Departure,
+    property.name AS PropertyType, PropertyTypeId, room.name AS RoomType, RoomTypeId,
+    Studio, Bed1, Bed2, Bed3, Bed4, state.name AS Status
+  FROM wanted, units, names vendor, names property, names room, names state
+  WHERE PropertyRef = ListingId
+    AND (vendor.kind, vendor.id) = ('vendor', VendorId)
+    AND (property.kind, property.id) = ('property_type', PropertyTypeId)
+    AND (room.kind, room.id) = ('room_type', RoomTypeId)
+    AND (state.kind, state.id) = ('status', StatusId)
 )"""
 
 _SNAPSHOT = f"""

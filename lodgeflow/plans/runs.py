@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ def _now() -> dt.datetime:
 
 def default_output(spark: SparkSession, job: str, tables_root: str, *parts: str) -> str:
     """A folder under the shared work folder, keyed by the input folder."""
-    key = hashlib.sha1(os.path.abspath(tables_root).encode()).hexdigest()[:12]
+    key = hashlib.sha1(sinks.qualified_path(spark, tables_root).encode()).hexdigest()[:12]
     return "/".join([work_dir(spark), job, key, *parts])
 
 
@@ -146,7 +145,7 @@ def offer_refresh_run(spark: SparkSession, tables_root: str, run_ts=None,
     # Staged once for all extractors; the raw body is kept only where the quarantine needs it.
     parsed = offers.parse_replies(replies)
     body = F.when(F.col("verdict") == offers.MALFORMED, F.col("body")).alias("body")
-    sinks.write_table(parsed.select("file_name", body, "doc", "parses", "verdict"), parsed_path)
+    sinks.write_table(parsed.select("file_name", body, "doc", "parses", "answered", "verdict"), parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
     ledger = w.table("fetch_ledger", planning.fetch_ledger(plan, parsed))
@@ -177,10 +176,11 @@ def snapshot_history_backfill_run(spark: SparkSession, tables_root: str,
     scrapes of one day rewrites that day alone.
     """
     out = output_root or default_output(spark, "snapshot_history", tables_root)
-    history = inventory.snapshot_history(Tables(spark, tables_root).inventory)
+    rows = Tables(spark, tables_root).inventory
+    history = inventory.snapshot_history(rows)
     sinks.partitioned_history_sink(history, out, "snapshot_date")
-    days = history.select("snapshot_date").distinct()
-    written = spark.read.parquet(out).join(days, "snapshot_date", "left_semi")
+    days = rows.filter(~F.col("IsDeleted")).select(F.to_date("CreationDate").alias("snapshot_date")).distinct()
+    written = spark.read.schema(history.schema).parquet(out).join(days, "snapshot_date", "left_semi")
     return written.select(*history.columns)
 
 

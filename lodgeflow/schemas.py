@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 BED_FLAGS = ("Studio", "Bed1", "Bed2", "Bed3", "Bed4")
@@ -106,14 +107,14 @@ SNAPSHOT_COLUMNS = (
 )
 
 # The reply document: only the fields the extractors read. Counts and points
-# arrive as JSON strings and stay strings until they are validated.
-INVENTORY_OFFERING = _fields(("consumerType", StringType()), ("availableCount", StringType()))
+# must be JSON strings; as variants they keep the type they were written with.
+INVENTORY_OFFERING = _fields(("consumerType", StringType()), ("availableCount", VariantType()))
 CALENDAR_DAY = _fields(("date", StringType()), ("inventoryOfferings", ArrayType(INVENTORY_OFFERING)))
 ACCOMMODATION_CLASS = _fields(
     ("unitType", StringType()),
     ("unitName", StringType()),
-    ("totalPointsBeforeDiscount", StringType()),
-    ("totalPointsAfterDiscount", StringType()),
+    ("totalPointsBeforeDiscount", VariantType()),
+    ("totalPointsAfterDiscount", VariantType()),
     ("calendarDays", ArrayType(CALENDAR_DAY)),
 )
 RESORT_OFFERING = _fields(
@@ -131,7 +132,6 @@ REQUEST_INFO = _fields(
     ("check_in", StringType()),
     ("check_out", StringType()),
     ("fetch_timestamp", StringType()),
-    ("success", BooleanType()),
 )
-API_RESPONSE = _fields(("status", StringType()), ("resorts", ArrayType(REPLY_RESORT)))
+API_RESPONSE = _fields(("resorts", ArrayType(REPLY_RESORT)))
 REPLY_DOCUMENT = _fields(("request_info", REQUEST_INFO), ("api_response", API_RESPONSE))

@@ -23,6 +23,8 @@ def work_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if sc.getCheckpointDir() is None:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all machines of the cluster share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lodgeflow-"))
     return sc.getCheckpointDir().rstrip("/")
 

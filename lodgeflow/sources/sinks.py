@@ -30,7 +30,14 @@ def csv_report_sink(df: DataFrame, path: str, order_by=None) -> None:
     """Overwrite a headered CSV report; with `order_by`, part files follow that order."""
     if order_by:
         df = df.orderBy(*[F.asc_nulls_last(c) for c in order_by])
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def timestamped_extract(df: DataFrame, root: str, name: str, run_ts) -> str:
@@ -56,6 +63,12 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(hpath)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, the same from every working directory."""
+    fs, hpath = _fs(spark, path)
+    return hpath.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process has just written."""
     fs, hpath = _fs(spark, path)

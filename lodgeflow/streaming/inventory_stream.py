@@ -1,13 +1,10 @@
 """Today's latest live run per resort, maintained while inventory rows stream in.
 
-Rows may arrive in any order, late ones included. The state is a Parquet
-table of the current latest-run rows, partitioned by a hash bucket of the
-resort. Each micro-batch merges its live rows of the day into the buckets it
-touches only: old rows of those buckets plus the new rows, deduplicated by
-`InventoryId`, reduced to each resort's highest run, and written back with
-dynamic partition overwrite. The merge is idempotent, so a batch replayed
-after a stop (its rows already merged) leaves the state unchanged, and the
-final state equals the batch snapshot of the whole table.
+Rows may arrive in any order, late ones included. Each micro-batch keeps its
+live rows of the day that belong to the highest run of their resort within the
+batch, and writes them to a folder of its own. Reading reduces all folders once
+more. No batch touches what another one wrote: a stop at any point loses
+nothing, and a replayed batch replaces only itself.
 """
 
 from __future__ import annotations
@@ -16,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date, live_rows_of_day
 from lodgeflow.plans.runs import default_output
@@ -23,14 +21,10 @@ from lodgeflow.schemas import INVENTORY, SNAPSHOT_COLUMNS
 from lodgeflow.sources.sinks import path_exists, path_is_file
 from lodgeflow.sources.tables import table_path
 
-BUCKETS = 64
+ANY_AGE = "36500d"
 STATE_COLUMNS = ("InventoryId", *SNAPSHOT_COLUMNS)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("ResortId"), F.lit(BUCKETS)).cast("int")
-
-
 def merge_latest(state: DataFrame, arriving: DataFrame) -> DataFrame:
     """Latest-run rows per resort of `state` plus `arriving`, each row once."""
     rows = state.unionByName(arriving).dropDuplicates(["InventoryId"])
@@ -42,7 +36,8 @@ def merge_latest(state: DataFrame, arriving: DataFrame) -> DataFrame:
 def _stream_source(spark: SparkSession, tables_root: str, max_files_per_trigger):
     """Stream the inventory table, whether it is one file or a folder of files."""
     path = table_path(tables_root, "inventory")
-    reader = spark.readStream.schema(INVENTORY)
+    # Files count however old they are: a late one may be dated long before the newest.
+    reader = spark.readStream.schema(INVENTORY).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path_is_file(spark, path):
@@ -55,35 +50,22 @@ def start_inventory_stream(spark: SparkSession, source: DataFrame, state_path: s
     """Start the upserting stream over `source`; returns the StreamingQuery."""
     day = as_date(as_of)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        live = live_rows_of_day(batch, day).select(*STATE_COLUMNS).withColumn("bucket", _bucket())
-        touched = [r["bucket"] for r in live.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if path_exists(session, state_path):
-            current = session.read.parquet(state_path).filter(F.col("bucket").isin(touched))
-        else:
-            current = session.createDataFrame([], live.schema)
-        merged = merge_latest(current, live)
-        # Cut lineage from the files about to be overwritten.
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(state_path)
-        )
-
-    writer = source.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        live = live_rows_of_day(batch, day).select(*STATE_COLUMNS)
+        merge_latest(live.limit(0), live).write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+
+    writer = source.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_latest(spark: SparkSession, state_path: str) -> DataFrame:
+    """Latest-run rows over everything the stream has written."""
+    schema = StructType([INVENTORY[c] for c in STATE_COLUMNS])
     if not path_exists(spark, state_path):
-        return spark.createDataFrame([], INVENTORY).select(*SNAPSHOT_COLUMNS)
-    return spark.read.parquet(state_path).select(*SNAPSHOT_COLUMNS)
+        return spark.createDataFrame([], schema).select(*SNAPSHOT_COLUMNS)
+    rows = spark.read.schema(schema).parquet(state_path).select(*STATE_COLUMNS)
+    return merge_latest(rows.limit(0), rows).select(*SNAPSHOT_COLUMNS)
 
 
 def inventory_latest_stream(spark: SparkSession, tables_root: str, as_of=DEFAULT_AS_OF,

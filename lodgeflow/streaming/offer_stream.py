@@ -24,7 +24,8 @@ from lodgeflow.sources.tables import table_path
 
 def _stream_source(spark: SparkSession, tables_root: str, max_files_per_trigger):
     path = table_path(tables_root, "fetch_replies")
-    reader = spark.readStream.schema(FETCH_REPLIES)
+    # Files count however old they are: a late one may be dated long before the newest.
+    reader = spark.readStream.schema(FETCH_REPLIES).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path_is_file(spark, path):
@@ -46,10 +47,11 @@ def start_offer_stream(source: DataFrame, offers_path: str, quarantine_path: str
     """Start the extracting stream over `source`; returns the StreamingQuery."""
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        parsed = offers.parse_replies(batch)
+        parsed = offers.parse_replies(batch).persist()
         rows = offers.offer_details(parsed, F.current_timestamp())
         _write_batch(rows.withColumn("batch_id", F.lit(batch_id)), offers_path)
         _write_batch(offers.quarantined(parsed).withColumn("batch_id", F.lit(batch_id)), quarantine_path)
+        parsed.unpersist()
 
     writer = source.writeStream.foreachBatch(extract).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -57,10 +59,10 @@ def start_offer_stream(source: DataFrame, offers_path: str, quarantine_path: str
 
 
 def read_offers(spark: SparkSession, offers_path: str) -> DataFrame:
+    empty = offers.offer_details(offers.parse_replies(spark.createDataFrame([], FETCH_REPLIES)), "1970-01-01")
     if not path_exists(spark, offers_path):
-        empty = offers.offer_details(offers.parse_replies(spark.createDataFrame([], FETCH_REPLIES)), "1970-01-01")
         return empty
-    return spark.read.parquet(offers_path).select(*offers.OFFER_COLUMNS)
+    return spark.read.schema(empty.schema).parquet(offers_path).select(*offers.OFFER_COLUMNS)
 
 
 def offer_stream_extraction(spark: SparkSession, tables_root: str, output_root: str | None = None,

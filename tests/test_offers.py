@@ -16,10 +16,11 @@ import pandas as pd
 import pytest
 
 from lodgeflow.operators import offers
+from lodgeflow.plans import queries
 from lodgeflow.schemas import FETCH_REPLIES
 
 RUN_TS = "2026-01-15 06:00:00"
-INT = re.compile(r"^-?[0-9]+$")
+INT = re.compile(r"\A-?[0-9]+\Z")
 
 
 def _list(v):
@@ -47,9 +48,9 @@ def brute_verdict(body):
                     values = [c.get("totalPointsBeforeDiscount"), c.get("totalPointsAfterDiscount")]
                     for d in _list(c.get("calendarDays")):
                         values += [e.get("availableCount") for e in _list(d.get("inventoryOfferings"))]
-                    if any(v is not None and not INT.match(str(v)) for v in values):
+                    if any(v is not None and not (isinstance(v, str) and INT.match(v)) for v in values):
                         return "malformed", None
-    if not isinstance(api, dict) or (api.get("status") is None and api.get("resorts") is None):
+    if not isinstance(api, dict) or all(v is None for v in api.values()):
         return "failed", doc
     if not classes:
         return "no_offers", doc
@@ -239,3 +240,27 @@ def test_archive_names_do_not_depend_on_session_time_zone(spark, invented):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == want
+
+
+def test_verdicts_of_unusual_documents(spark):
+    # Documents made up for this test.
+    reply = ('{"request_info": {"resort_id": 1, "success": "yes"}, "api_response": {"resorts": [{"resortOfferings": '
+             '[{"accomdationClasses": [{"totalPointsBeforeDiscount": %s}]}]}]}}')
+    good = reply % '"5"'
+    cases = {
+        good: "usable", good + "\n": "usable", "\n\t " + good: "usable", good + good: "malformed",
+        good + "junk}": "malformed", good[:-1]: "malformed", reply % "5": "malformed", reply % '"5\\n"': "malformed",
+        reply % "null": "usable", "[]": "malformed", "": "malformed",
+        '{"request_info": {"resort_id": 1}, "api_response": {"message": "x"}}': "no_offers",
+        '{"request_info": {"resort_id": 1}, "api_response": {"message": null}}': "failed",
+        '{"request_info": {"resort_id": 1}, "api_response": {"resorts": {}}}': "malformed",
+    }
+    rows = spark.createDataFrame([(body, body) for body in cases], "file_name string, body string")
+    got = {r.file_name: r.verdict for r in offers.parse_replies(rows).collect()}
+    assert got == cases
+
+
+def test_replies_are_parsed_once(spark, tables_01):
+    for name in ("offer_details", "daily_breakdown", "offer_summary", "fetch_ledger"):
+        plan = getattr(queries, name)(spark, tables_01)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1, name

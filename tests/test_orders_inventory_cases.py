@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from lodgeflow.plans import queries
 from lodgeflow.operators import inventory, orders
 from lodgeflow.schemas import CODE_NAMES, INVENTORY, LISTINGS, ORDER_BOOKINGS, RESORTS, STAY_ORDERS
 
@@ -117,10 +118,9 @@ def test_snapshot_changes_between_consecutive_days(spark):
     assert {(r.previous_snapshot, r.snapshot_date) for r in changes.collect()} == {(D(2026, 1, 14), D(2026, 1, 15))}
 
 
-def test_extract_is_the_same_when_codes_are_not_broadcast(spark, monkeypatch):
-    stay, listings, resorts, codes, bookings = _order_tables(spark)
-    broadcast = sorted(orders.open_order_extract(stay, listings, resorts, codes, bookings).collect())
-    assert orders.is_small(codes, 9) and not orders.is_small(codes, 8)
-    monkeypatch.setattr(orders, "MAX_BROADCAST_CODES", 1)
-    joined = sorted(orders.open_order_extract(stay, listings, resorts, codes, bookings).collect())
-    assert joined == broadcast
+def test_open_orders_start_no_job_while_being_built(spark, tables_01):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "building")
+    queries.open_order_extract(spark, tables_01)
+    assert not tracker.getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("tests", "tests")
