@@ -18,10 +18,11 @@ into chunks and compared chunk against chunk, so no task holds a whole block.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.components import connected_components
@@ -117,8 +118,6 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _blocks(classes: DataFrame) -> DataFrame:
     """`(node, component)` of the classes that may have a partner."""
-    from pyspark.sql import Window
-
     probes = classes.select("doc_id", "shared_least", F.explode("probe").alias("probe"))
     same = Window.partitionBy("probe")
     shared = (probes.withColumn("hub", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
@@ -132,6 +131,12 @@ def _blocks(classes: DataFrame) -> DataFrame:
                                                                   F.col("hub").alias("dst")))
 
 
+def _chunks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Number of chunks that each group's documents need, so that two chunks fit in a task."""
+    return rows.groupBy(*keys).agg(F.ceil(F.greatest(
+        F.count("*") / CHUNK_DOCS, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks"))
+
+
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard index of at least `percent` hundredths on runs of `width` words.
 
@@ -142,21 +147,27 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     Repeated rows are linked like any equal texts. An empty table gives no rows.
     """
     work_dir(docs.sparkSession)
-    sets = _sets(docs, width, percent).checkpoint()
-    # Equal sets have equal sizes and probes, so any row of a class can give them.
-    members = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[
-        F.first(c).alias(c) for c in ("n_shingles", "shared_least", "probe")])
-    classes = members.select("set_id", F.col("doc_id").alias("class_id"), "n_shingles").checkpoint()
+    described = _sets(docs, width, percent)
+    # Probes are large: they are made once more rather than stored.
+    sets = described.select("doc_id", "n_shingles", "set_id").checkpoint()
+    classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles")).checkpoint()
+    # Equal sets have equal probes, so any row of a class can give them.
+    members = described.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("shared_least").alias("shared_least"), F.first("probe").alias("probe"))
     blocks = _blocks(members)
 
-    # Chunks of a block, so that two of them fit in a task whatever the block's size.
+    # Linked sets differ little in size: a block too large for a task is first cut into overlapping bands of
+    # sizes, each holding two neighbouring steps, then into chunks that are compared pair by pair.
     sized = blocks.join(classes.select(F.col("class_id").alias("node"), "n_shingles"), "node").checkpoint()
-    totals = sized.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / CHUNK_DOCS, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks"))
-    placed = (sized.join(totals, "component")
+    step = F.floor(F.log("n_shingles") / (math.log(100 / percent) * (1 + 1e-9)))
+    bands = (sized.join(_chunks(sized, "component"), "component")
+             .withColumn("band", F.explode(F.when(F.col("chunks") > 1, F.array(step, step + 1))
+                                           .otherwise(F.array(F.lit(-1).cast("long"))))).drop("chunks"))
+    placed = (bands.join(_chunks(bands, "component", "band"), ["component", "band"])
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .select(F.col("node").alias("doc_id"), "component", F.least("own", "other").alias("low"),
+              .select(F.col("node").alias("doc_id"), "component", "band", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high")))
 
     def link(table: pa.Table) -> pa.Table:
@@ -167,8 +178,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         root = linked_roots([sets[i] for i in order], percent)
         return pa.table({"src": ids[order][root], "dst": ids[order]})
 
-    texts = docs.select("doc_id", "text").join(placed, "doc_id").dropDuplicates(["doc_id", "low", "high"])
-    links = texts.groupBy("component", "low", "high").applyInArrow(link, "src long, dst long")
+    texts = docs.select("doc_id", "text").join(placed, "doc_id").dropDuplicates(["doc_id", "band", "low", "high"])
+    links = texts.groupBy("component", "band", "low", "high").applyInArrow(link, "src long, dst long")
     linked = connected_components(links)
 
     found = classes.join(linked, classes.class_id == linked.node, "left").select(
