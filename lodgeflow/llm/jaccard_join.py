@@ -45,7 +45,8 @@ class GroupCountTree:
         self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
         self.points = np.stack([np.bincount((s % np.uint64(groups)).astype(np.int64), minlength=groups)
-                                for s in sets]).astype(np.int32)
+                                for s in sets]).astype(np.float32)
+        self.ones = np.ones(groups, np.float32)  # a product sums rows faster than sum() does
         order = [np.arange(len(sets))]
         while len(order[0]) > LEAF:  # halve along the widest coordinate until boxes are leaves
             order = [half for part in order for half in self._halves(part)]
@@ -69,12 +70,12 @@ class GroupCountTree:
         for depth, (upper, smallest) in enumerate(self.boxes):
             if depth:
                 nodes = np.concatenate([np.arange(8 * n, min(8 * n + 8, len(upper))) for n in nodes])
-            bound = np.minimum(upper[nodes], point).sum(axis=1)
+            bound = np.minimum(upper[nodes], point) @ self.ones
             nodes = nodes[bound >= least_overlap(size, smallest[nodes], self.percent)]
             if not len(nodes):
                 return nodes
         near = np.concatenate([self.levels[-1][n] for n in nodes])
-        bound = np.minimum(self.points[near], point).sum(axis=1)
+        bound = np.minimum(self.points[near], point) @ self.ones
         return near[bound >= least_overlap(size, self.sizes[near], self.percent)]
 
 
