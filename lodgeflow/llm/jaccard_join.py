@@ -6,7 +6,7 @@ Three exact filters come before any two texts are compared, so no link is lost:
 2. Two linked sets of sizes a and b miss at most a small share of each other.
    So among the smallest hashes of each (its probe) a known number must be
    shared. Documents with fewer shared probe hashes can't have a partner.
-   The rest fall into blocks that share no probe hash with each other.
+   The rest fall into blocks, joined by the rarest hashes that partners share.
 3. Within a block, shingles are hashed into groups and a document becomes the
    point of its group counts. The sum of coordinate-wise minima bounds the
    overlap of two sets. An R-tree over the points bounds it for whole boxes.
@@ -63,8 +63,8 @@ class GroupCountTree:
         part = part[np.argsort(spread[:, axis], kind="stable")]
         return [part[:len(part) // 2], part[len(part) // 2:]]
 
-    def candidates(self, query: int) -> np.ndarray:
-        """Positions whose overlap bound with the query's point reaches what a link needs."""
+    def candidates(self, query: int, wanted: np.ndarray) -> np.ndarray:
+        """Those `wanted` positions whose overlap bound with the query's point reaches what a link needs."""
         point, size = self.points[query], self.sizes[query]
         nodes = np.array([0])
         for depth, (upper, smallest) in enumerate(self.boxes):
@@ -75,6 +75,7 @@ class GroupCountTree:
             if not len(nodes):
                 return nodes
         near = np.concatenate([self.levels[-1][n] for n in nodes])
+        near = near[wanted[near]]
         bound = np.minimum(self.points[near], point) @ self.ones
         return near[bound >= least_overlap(size, self.sizes[near], self.percent)]
 
@@ -90,12 +91,11 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root[first], queue = first, [first]
         while queue:
             i = queue.pop()
-            for j in tree.candidates(i):
-                if root[j] < 0:
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                        root[j] = first
-                        queue.append(j)
+            for j in tree.candidates(i, root < 0):
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                    root[j] = first
+                    queue.append(j)
     return root
 
 
@@ -118,18 +118,26 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _blocks(classes: DataFrame) -> DataFrame:
-    """`(node, component)` of the classes that may have a partner."""
+    """`(node, component)` of the classes that may have a partner.
+
+    A partner shares at least `shared_least` of a document's probe hashes. So
+    with these ordered from rare to common ones, the rarest that both hold still
+    has that many from its own place to the end. Only such hashes join documents
+    into a block; passages that many documents quote come last and seldom do.
+    """
     probes = classes.select("doc_id", "shared_least", F.explode("probe").alias("probe"))
     same = Window.partitionBy("probe")
-    shared = (probes.withColumn("hub", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
-              .where("hub < last").select("doc_id", "shared_least", "hub"))
-    # One row per document and hub is enough from here on; `hits` keeps the number of shared hashes.
-    shared = shared.groupBy("doc_id", "hub").agg(F.count("*").alias("hits"), F.first("shared_least").alias("least"))
-    shared = shared.checkpoint()
-    able = shared.groupBy("doc_id").agg(F.sum("hits").alias("hits"), F.first("least").alias("least"))
-    able = able.where("hits >= least").select("doc_id")
-    return connected_components(shared.join(able, "doc_id").select(F.col("doc_id").alias("src"),
-                                                                  F.col("hub").alias("dst")))
+    shared = (probes.withColumn("hub", F.min("doc_id").over(same)).withColumn("holders", F.count("*").over(same))
+              .where("holders > 1").withColumn("common", F.floor(F.log2("holders")).cast("int")))
+    # Hashes of one hub and one class of frequency stay together in the order, so a row for them all is enough.
+    shared = shared.groupBy("doc_id", "common", "hub").agg(F.count("*").alias("hits"), F.min("shared_least").alias("least"))
+    document = Window.partitionBy("doc_id")
+    to_end = document.orderBy("common", "hub").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    joining = (shared.withColumn("rest", F.sum("hits").over(to_end)).withColumn("least", F.min("least").over(document))
+               .where("rest >= least").select("doc_id", "common", "hub").checkpoint())
+    first = joining.groupBy("common", "hub").agg(F.min("doc_id").alias("first"))
+    return connected_components(joining.join(first, ["common", "hub"]).select(F.col("doc_id").alias("src"),
+                                                                              F.col("first").alias("dst")))
 
 
 def _chunks(rows: DataFrame, *keys: str) -> DataFrame:
