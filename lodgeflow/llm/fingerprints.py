@@ -60,21 +60,27 @@ def _lower_neighbours(groups: DataFrame) -> DataFrame:
         F.lag("high").over(Window.partitionBy("wide").orderBy("bucket")), F.col("below")).alias("next_id"))
 
 
-def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add `next_<column>` from the next document in descending `doc_id`; after the last comes the first.
+def with_borders(texts: DataFrame) -> DataFrame:
+    """Put `doc_id` and `text` into buckets of neighbouring ids, and copy into each the row that follows its last.
 
-    Rows are spread by groups of neighbouring ids, so no task holds more than
-    a fixed number of different ids. Only the row after each group's last is
-    copied into it. Rows that share an id follow each other in the order of their text.
+    Documents follow each other in descending `doc_id`; after the last comes the
+    first. Rows that share an id follow each other in the order of their text.
+    Only the first row of each bucket is shuffled to find what to copy.
     """
     bucket = F.floor(F.col("doc_id") / GROUP_IDS)
-    groups = docs.groupBy(bucket.alias("bucket")).agg(F.max("doc_id").alias("high"))
-    borrowed = (docs.join(_lower_neighbours(groups), F.col("doc_id") == F.col("next_id"))
-                .select("doc_id", *columns, "bucket", F.lit(True).alias("borrowed")))
-    own = docs.select("doc_id", *columns, bucket.alias("bucket"), F.lit(False).alias("borrowed"))
-    order = Window.partitionBy("bucket").orderBy("borrowed", F.desc("doc_id"), columns[0])
+    tops = (texts.groupBy(bucket.alias("own")).agg(F.min(F.struct(F.bitwise_not("doc_id"), "text")).alias("top"))
+            .select("own", F.col("top.text").alias("text")))
+    groups = texts.groupBy(bucket.alias("bucket")).agg(F.max("doc_id").alias("high"))
+    below = _lower_neighbours(groups).withColumn("own", F.floor(F.col("next_id") / GROUP_IDS))
+    borrowed = below.join(tops, "own").select(F.col("next_id").alias("doc_id"), "text", "bucket", F.lit(True).alias("borrowed"))
+    return texts.select("doc_id", "text", bucket.alias("bucket"), F.lit(False).alias("borrowed")).union(borrowed)
+
+
+def with_next_document(bordered: DataFrame, columns: list[str]) -> DataFrame:
+    """Add `next_<column>` from the next document to rows of `with_borders`; a task holds a fixed number of ids."""
+    order = Window.partitionBy("bucket").orderBy("borrowed", F.desc("doc_id"), "text")
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
-    return own.union(borrowed).select("*", *following).where(~F.col("borrowed")).drop("borrowed", "bucket")
+    return bordered.select("*", *following).where(~F.col("borrowed")).drop("borrowed", "bucket")
 
 
 def fingerprints_under_edit(docs: DataFrame, width: int = 5, scale: int = SCALE) -> DataFrame:
@@ -86,7 +92,7 @@ def fingerprints_under_edit(docs: DataFrame, width: int = 5, scale: int = SCALE)
     without words have an empty one.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next_document(sketched(texts, width, scale), ["text", "sketch"])
+    pairs = with_next_document(sketched(with_borders(texts), width, scale), ["text", "sketch"])
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half),
