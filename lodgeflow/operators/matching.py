@@ -125,20 +125,19 @@ def match_nights(open_orders: DataFrame, by_night: DataFrame) -> DataFrame:
 DETAIL_COLUMNS = ("RoomType", "PropertyType", "Vendor")
 
 
-def match_nights_with_details(open_orders: DataFrame, by_night: DataFrame) -> DataFrame:
-    """`match_nights` that also carries each row's room type, property type and vendor."""
-    nights = stay_nights(open_orders)
+def match_nights_with_details(open_orders: DataFrame, by_night: DataFrame, details=DETAIL_COLUMNS) -> DataFrame:
+    """`match_nights` that also carries other columns of each request, by default its type and vendor names."""
+    return with_units(stay_nights(open_orders), by_night).select(*NIGHTLY_COLUMNS, *details)
+
+
+def with_units(nights: DataFrame, by_night: DataFrame, name: str = "AvailableCount") -> DataFrame:
+    """Add the units of each night's bed type as column `name`; 0 where `by_night` has none."""
     n, s = nights.alias("n"), by_night.alias("s")
     cond = [F.col(f"n.{k}") == F.col(f"s.{k}") for k in MATCH_KEYS]
     pick = F.col(f"s.{_ALL_BEDS}")
     for flag in BED_FLAGS:
         pick = F.when(F.col("n.BedType") == flag, F.col(f"s.{flag}")).otherwise(pick)
-    columns = [
-        F.coalesce(pick, F.lit(0)).cast("bigint").alias(c) if c == "AvailableCount" else F.col(f"n.{c}").alias(c)
-        for c in NIGHTLY_COLUMNS
-    ]
-    columns += [F.col(f"n.{c}").alias(c) for c in DETAIL_COLUMNS]
-    return n.join(s, cond, "left").select(*columns)
+    return n.join(s, cond, "left").select("n.*", F.coalesce(pick, F.lit(0)).cast("bigint").alias(name))
 
 
 def order_details(open_orders: DataFrame) -> DataFrame:

@@ -168,10 +168,12 @@ def offer_rows(parsed: DataFrame, run_ts) -> DataFrame:
     """One row per accommodation class of the usable documents.
 
     Besides the offer columns it keeps `file_name` and the resort, offering
-    and class positions, which fix the first-seen order of unit types.
+    and class positions, which fix the first-seen order of unit types, and
+    `as_requested`: whether the offer is for the product that was asked for.
     """
     resorts = parsed.select(
-        "file_name", *_request_fields(), F.posexplode_outer(_usable_resorts()).alias("r_pos", "resort"),
+        "file_name", *_request_fields(), F.col("doc.request_info.product_id").alias("requested_product"),
+        F.posexplode_outer(_usable_resorts()).alias("r_pos", "resort"),
     ).filter(F.col("resort").isNotNull())
     offerings = resorts.select(
         "*", F.posexplode(_present(F.col("resort.resortOfferings"))).alias("o_pos", "offering")
@@ -191,6 +193,7 @@ def offer_rows(parsed: DataFrame, run_ts) -> DataFrame:
         F.coalesce(F.col("cls.unitType"), F.lit("")).alias("unit_type"),
         F.coalesce(F.col("cls.unitName"), F.lit("")).alias("unit_name"),
         F.coalesce(F.col("resort.productId"), F.lit("")).alias("product_id"),
+        F.coalesce(F.col("resort.productId") == F.col("requested_product"), F.lit(False)).alias("as_requested"),
         before.alias("original_points"),
         after.alias("current_points"),
         stay_bottleneck(F.col("cls.calendarDays")).alias("available_count"),

@@ -69,13 +69,8 @@ def request_rejects(demand: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def fetch_ledger(plan: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One row per plan row and each archived reply of that stay.
-
-    A plan row without a reply gives one row with null path and time.
-    'SUCCESS' needs a reply whose response has a non-null field; an empty
-    response object counts as failed.
-    """
+def _archived(parsed: DataFrame) -> DataFrame:
+    """The stay that each complete reply answers, with its path, time and whether the response has a non-null field."""
     info = F.col("doc.request_info")
     reply = F.when(F.col("parses"), F.struct(
         info["resort_id"].alias("_rid"),
@@ -86,7 +81,17 @@ def fetch_ledger(plan: DataFrame, parsed: DataFrame) -> DataFrame:
         F.col("answered").alias("_ok"),
     ))
     # Unpacked as a list of one, so that no filter moves below the parse and repeats it.
-    replies = parsed.select(F.explode_outer(F.array(reply)).alias("reply")).select("reply.*")
+    return parsed.select(F.explode_outer(F.array(reply)).alias("reply")).select("reply.*")
+
+
+def fetch_ledger(plan: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row per plan row and each archived reply of that stay.
+
+    A plan row without a reply gives one row with null path and time.
+    'SUCCESS' needs a reply whose response has a non-null field; an empty
+    response object counts as failed.
+    """
+    replies = _archived(parsed)
     cond = (
         (F.col("ResortId") == F.col("_rid"))
         & (F.col("check_in") == F.col("_in"))
@@ -132,3 +137,33 @@ def successful_fetch_preview(ledger: DataFrame, n: int = 3) -> DataFrame:
         .orderBy(F.asc_nulls_last("fetch_timestamp"), F.asc_nulls_last("filepath"))
         .limit(n)
     )
+
+
+def demand_coverage(demand_orders: DataFrame, mapping: DataFrame, parsed: DataFrame, min_units: int = 1) -> DataFrame:
+    """Per resort and stay in demand, how many archived replies exist; never fetched are planned stays without one.
+
+    A stay counts once however its dates or its resort's name are written;
+    demand rows with an unreadable date are left out. `planned` is true when
+    the lookup plan for more than `min_units` units holds the stay.
+    """
+    stays = (
+        demand_orders.select("ResortId", "MinUnits", parse_date("Arrival").alias("_in"), parse_date("Departure").alias("_out"))
+        .filter(F.col("_in").isNotNull() & F.col("_out").isNotNull())
+        .groupBy("ResortId", F.date_format("_in", "yyyy-MM-dd").alias("check_in"),
+                 F.date_format("_out", "yyyy-MM-dd").alias("check_out"))
+        .agg(F.count(F.lit(1)).alias("demand_rows"),
+             F.coalesce(F.max(F.col("MinUnits") > min_units), F.lit(False)).alias("_wanted"))
+    )
+    replies = _archived(parsed).groupBy(
+        F.col("_rid").alias("ResortId"), F.col("_in").alias("check_in"), F.col("_out").alias("check_out")
+    ).agg(F.count(F.lit(1)).alias("replies"), F.count_if("_ok").alias("successful_replies"))
+    return stays.join(mapping, "ResortId", "left").join(replies, ["ResortId", "check_in", "check_out"], "left").select(
+        "ResortId",
+        "check_in",
+        "check_out",
+        "demand_rows",
+        (F.col("_wanted") & F.col("external_id").isNotNull()).alias("planned"),
+        F.coalesce("replies", F.lit(0).cast("bigint")).alias("replies"),
+        F.coalesce("successful_replies", F.lit(0).cast("bigint")).alias("successful_replies"),
+        F.col("replies").isNotNull().alias("fetched"),
+    )

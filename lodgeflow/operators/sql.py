@@ -477,6 +477,8 @@ offer_rows AS (
     coalesce(json_extract_string(doc, '$.request_info.check_out'), '') AS check_out,
     coalesce(json_extract_string(res, '$.name'), 'Unknown Resort') AS resort_name,
     coalesce(json_extract_string(cls, '$.unitType'), '') AS unit_type,
+    coalesce(json_extract_string(res, '$.productId') = json_extract_string(doc, '$.request_info.product_id'), false)
+      AS as_requested,
     coalesce(TRY_CAST(json_extract_string(cls, '$.totalPointsAfterDiscount') AS BIGINT), 0) AS current_points,
     coalesce(list_min(list_transform(
       list_filter(coalesce(json_extract(cls, '$.calendarDays[*]'), []), lambda d: json_type(d) <> 'NULL'),
@@ -571,3 +573,50 @@ LEFT JOIN units b ON b.ResortId = k.ResortId AND b.snapshot_date = k.previous_sn
   AND b.PropertyTypeId IS NOT DISTINCT FROM k.PropertyTypeId AND b.Date = k.Date
 LEFT JOIN units a ON a.ResortId = k.ResortId AND a.snapshot_date = k.snapshot_date
   AND a.PropertyTypeId IS NOT DISTINCT FROM k.PropertyTypeId AND a.Date = k.Date"""
+
+_DATE_LAYOUTS = "['%Y-%m-%d', '%m/%d/%Y', '%Y-%m-%d %H:%M:%S']"
+
+DEMAND_COVERAGE = _with(_DEMAND) + f"""
+SELECT d.*,
+  EXISTS (FROM plan p WHERE (p.ResortId, p.check_in, p.check_out) = (d.ResortId, d.check_in, d.check_out)) AS planned,
+  count(r.file_name) AS replies, count(r.file_name) FILTER (WHERE r.ok) AS successful_replies,
+  count(r.file_name) > 0 AS fetched
+FROM (
+  SELECT ResortId, strftime(try_strptime(Arrival, {_DATE_LAYOUTS}), '%Y-%m-%d') AS check_in,
+    strftime(try_strptime(Departure, {_DATE_LAYOUTS}), '%Y-%m-%d') AS check_out, count(*) AS demand_rows
+  FROM demand_orders
+  GROUP BY ALL
+) d LEFT JOIN replies r ON (r.rid, r.rin, r.rout) = (d.ResortId, d.check_in, d.check_out)
+WHERE d.check_in IS NOT NULL AND d.check_out IS NOT NULL
+GROUP BY d.ResortId, d.check_in, d.check_out, d.demand_rows"""
+
+_MINIMA_NOW = _with(_OPEN_ORDERS, _SNAPSHOT, _NIGHTLY, _PER_ORDER) + "SELECT * FROM minima"
+_MINIMA_BEFORE = _MINIMA_NOW.replace(AS_OF, "DATE '2026-01-14'")
+
+ALERT_CHANGES = f"""
+SELECT OrderId, Resort, BedType, Arrival, Departure, min_before, min_now,
+  CASE WHEN min_now > 0 THEN 'opened' ELSE 'closed' END AS change
+FROM (
+  SELECT n.* EXCLUDE (Min_Available), n.Min_Available AS min_now,
+    CASE WHEN o.created < {AS_OF} THEN b.Min_Available END AS min_before
+  FROM ({_MINIMA_NOW}) n
+  JOIN ({_MINIMA_BEFORE}) b USING (OrderId, Resort, BedType, Arrival, Departure)
+  JOIN (SELECT OrderId, CAST(min(CreatedOn) AS DATE) AS created FROM stay_orders GROUP BY OrderId) o USING (OrderId)
+) WHERE (min_now > 0) <> coalesce(min_before > 0, false)"""
+
+ORDER_FILL_OPTIONS = _with(_OPEN_ORDERS, _SNAPSHOT, _NIGHTLY, _REPLIES) + """
+SELECT *, CASE WHEN inventory_units > 0 THEN 'inventory' WHEN offer_units > 0 THEN 'offer'
+               WHEN substitute_units > 0 THEN 'substitute' ELSE 'none' END AS source
+FROM (
+  SELECT n.*, max(available_count) FILTER (WHERE as_requested) AS offer_units,
+    max(available_count) FILTER (WHERE NOT as_requested) AS substitute_units
+  FROM (
+    SELECT OrderId, ResortId, Resort, BedType, Arrival, Departure, min(AvailableCount) AS inventory_units
+    FROM nightly WHERE BedType IS NOT NULL GROUP BY ALL
+  ) n LEFT JOIN offer_rows o
+    ON o.resort_id = n.ResortId AND o.check_in = strftime(n.Arrival, '%Y-%m-%d')
+   AND o.check_out = strftime(n.Departure, '%Y-%m-%d')
+   AND n.BedType = CASE upper(trim(o.unit_type)) WHEN 'STUDIO' THEN 'Studio' WHEN '1 BEDROOM' THEN 'Bed1'
+     WHEN '2 BEDROOM' THEN 'Bed2' WHEN '3 BEDROOM' THEN 'Bed3' WHEN '4 BEDROOM' THEN 'Bed4' END
+  GROUP BY ALL
+)"""

@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators import alerts, inventory, matching, offers, orders, planning, reports
-from lodgeflow.operators.inventory import DEFAULT_AS_OF
+from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, reports
+from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
 from lodgeflow.sources.tables import Tables
 
 
@@ -258,6 +258,17 @@ def alert_preview(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     return alerts.alert_preview(_alerts(Tables(spark, root), as_of))
 
 
+def alert_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, day = Tables(spark, root), as_date(as_of)
+    now, before = (matching.latest_available_by_night(t.inventory, d) for d in (day, day - dt.timedelta(days=1)))
+    return fulfilment.alert_changes(_open_orders(t), now, before, day)
+
+
+def order_fill_options(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return fulfilment.order_fill_options(_nightly(t, as_of), offers.offer_rows(_parsed(t), _now()))
+
+
 # Offer replies.
 
 def response_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -318,3 +329,8 @@ def fetch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def successful_fetch_preview(spark: SparkSession, root: str) -> DataFrame:
     return planning.successful_fetch_preview(_ledger(Tables(spark, root)))
+
+
+def demand_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.demand_coverage(t.demand_orders, _mapping(t), _parsed(t))

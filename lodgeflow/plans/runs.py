@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators import alerts, inventory, matching, offers, orders, planning, reports
+from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, reports
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
 from lodgeflow.session import work_dir
 from lodgeflow.sources import sinks
@@ -184,6 +184,32 @@ def snapshot_history_backfill_run(spark: SparkSession, tables_root: str,
     return written.select(*history.columns)
 
 
+def order_fill_plan_run(spark: SparkSession, tables_root: str, as_of=DEFAULT_AS_OF,
+                        output_root: str | None = None) -> DataFrame:
+    """Decide which open requests can be filled together, and write the plan in place of the same day's."""
+    day = as_date(as_of)
+    out = output_root or default_output(spark, "fill_plan", tables_root, day.isoformat())
+    t = Tables(spark, tables_root)
+    open_orders = orders.open_order_extract(t.stay_orders, t.listings, t.resorts, t.code_names, t.order_bookings)
+    nights = matching.match_nights_with_details(
+        open_orders, matching.latest_available_by_night(t.inventory, day), details=["Dated"])
+    sinks.write_table(fulfilment.order_fill_plan(nights), out)
+    return spark.read.parquet(out)
+
+
+def alert_digest_parts_run(spark: SparkSession, tables_root: str, as_of=DEFAULT_AS_OF, output_root: str | None = None,
+                           run_ts=None, max_bytes: int = 1_000_000) -> DataFrame:
+    """Write the day's alert digest as numbered messages of limited size; sending them is left to their reader."""
+    day = as_date(as_of)
+    out = output_root or default_output(spark, "digest_parts", tables_root, day.isoformat())
+    t = Tables(spark, tables_root)
+    open_orders = orders.open_order_extract(t.stay_orders, t.listings, t.resorts, t.code_names, t.order_bookings)
+    nights = matching.match_nights_with_details(open_orders, matching.latest_available_by_night(t.inventory, day))
+    candidates = alerts.alert_candidates(matching.minimum_availability_from_nights(nights))
+    sinks.write_table(alerts.alert_digest_parts(alerts.alert_lines(candidates), run_ts or _now(), max_bytes), out)
+    return spark.read.parquet(out)
+
+
 def alert_outbox_run(spark: SparkSession, per_order_path: str, output_root: str, sender: str, recipients,
                      subject: str | None = None, run_ts=None, default_vendor: str = alerts.DEFAULT_VENDOR,
                      by_vendor: bool = False) -> DataFrame:
