@@ -212,6 +212,16 @@ def test_main_text_of_a_host(spark):
     assert texts[4:] == [(8, "", 0), (9, "", 0), (9, "only", 4)]
 
 
+@pytest.mark.parametrize("around", ['<div class="content-sidebar-wrap">{}</div>', '<div class="page has-sidebar">{}</div>',
+                                    '<form action="/"><div class="has-sidebar">{}</div></form>'])
+def test_what_holds_the_main_text_is_no_furniture(around):
+    inner = ('<div class="post"><h1>Title {0}</h1><p>{1}</p><h2 id="related-work">Related work {0}</h2><p>{1}</p></div>'
+             '<div class="sidebar"><a>link {0}</a></div><div class="comments"><p>{2}</p></div>')
+    pages = [f"<body>{around.format(inner.format(k, f'words{k} ' * 20, f'reader{k} ' * 400))}</body>" for k in range(4)]
+    want = "Title 3\n{0}\nRelated work 3\n{0}".format(("words3 " * 20).strip())
+    assert extract(pages[3], induce_wrapper(pages[:3])) == extract(pages[3], None) == want
+
+
 def test_url_rules_and_filter(spark):
     urls = ["http://WWW.example.com/en/1?x=/fr/", "http://a.example.com/en/1", "http://a.example.com", "https://b.net/fr/",
             "notnet/fr/", "", None, "http://xnet/fr/1"]
