@@ -222,6 +222,16 @@ def test_what_holds_the_main_text_is_no_furniture(around):
     assert extract(pages[3], induce_wrapper(pages[:3])) == extract(pages[3], None) == want
 
 
+def test_text_that_a_host_repeats_is_no_main_text():
+    page = ('<body><div><div><h1>Title {0}</h1>{1}<p>All rights reserved by the <b>example</b> house.</p>'
+            '<ul><li><a>Terms</a></li><li><a>Imprint</a></li></ul></div></div></body>')
+    pages = [page.format(k, "".join(f"<p>{f'words{k}{i} ' * 9}</p>" for i in range(k + 1))) for k in range(5)]
+    want = "\n".join(["Title 4", *((f"words4{i} " * 9).strip() for i in range(5))])
+    assert extract(pages[4], induce_wrapper(pages[:4])) == extract(pages[4], induce_wrapper(pages[3:])) == want
+    copies = [pages[4], pages[4].replace("words42", "other")]
+    assert "words41" in extract(copies[0], induce_wrapper(copies))
+
+
 def test_url_rules_and_filter(spark):
     urls = ["http://WWW.example.com/en/1?x=/fr/", "http://a.example.com/en/1", "http://a.example.com", "https://b.net/fr/",
             "notnet/fr/", "", None, "http://xnet/fr/1"]
