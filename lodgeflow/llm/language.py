@@ -4,15 +4,18 @@ Each language has a codeword of bits. One binary classifier per bit, over
 hashed byte trigrams, predicts that bit for a text. The language whose codeword
 fits all predicted bits best, weighted by how sure each classifier is, wins; a
 few wrong bits don't change it. If the runner-up fits nearly as well, the text
-is flagged as ambiguous.
+is flagged as ambiguous. If even the best codeword fits worse than for any
+labelled text of that length, the text is in none of the languages.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +72,8 @@ class LanguageCodes:
     code: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    #: Largest loss of the best codeword, by the number of bits of a text's length in bytes.
+    limits: np.ndarray | None = None
 
     @classmethod
     def fit(cls, profiles: np.ndarray, langs: list[str], steps: int = 150, rate: float = 20.0) -> LanguageCodes:
@@ -88,10 +93,14 @@ class LanguageCodes:
             weights, bias = weights + speed, bias + speed_bias
         return cls(names, code, weights, bias)
 
+    def loss(self, profiles: np.ndarray) -> np.ndarray:
+        """How badly each language's codeword fits the predicted bits of each text."""
+        margin = profiles @ self.weights + self.bias
+        return np.logaddexp(0, -margin[:, None, :] * self.code).sum(axis=2)
+
     def decode(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best language number, its share of the evidence, and the runner-up's share."""
-        margin = profiles @ self.weights + self.bias
-        loss = np.logaddexp(0, -margin[:, None, :] * self.code).sum(axis=2)
+        loss = self.loss(profiles)
         fit = np.exp(loss.min(axis=1, keepdims=True) - loss)
         fit /= fit.sum(axis=1, keepdims=True)
         ranked = np.sort(fit, axis=1)
@@ -99,6 +108,29 @@ class LanguageCodes:
         return fit.argmax(axis=1), ranked[:, -1], second
 
 
+def _length_class(sizes: np.ndarray) -> np.ndarray:
+    return np.frexp(np.asarray(sizes, float))[1]
+
+
+def loss_limits(profiles: np.ndarray, langs: list[str], sizes: np.ndarray) -> np.ndarray:
+    """Largest best loss among labelled texts of each length or longer, each judged by a model of the other half.
+
+    Short texts fit worse, so they have a wider limit. Halves are dealt by a
+    hash of the profile. If one is empty, nothing is known and no limit holds.
+    """
+    half = np.array([zlib.crc32(p.tobytes()) & 1 for p in profiles], bool)
+    worst = np.full(len(half), np.inf)
+    for judged in (half, ~half):
+        if judged.any() and not judged.all():
+            model = LanguageCodes.fit(profiles[~judged], [x for x, j in zip(langs, judged) if not j])
+            worst[judged] = model.loss(profiles[judged]).min(axis=1)
+    limits = np.zeros(65)
+    np.maximum.at(limits, _length_class(sizes), worst)
+    longest = _length_class(sizes).max()
+    limits[longest:] = limits[longest]
+    return np.maximum.accumulate(limits[::-1])[::-1]
+
+
 def fit_languages(docs: DataFrame, rows_per_language: int = 800) -> LanguageCodes | None:
     """Fit on at most `rows_per_language` texts of each non-null `lang`, chosen by a hash of their id.
 
@@ -113,15 +145,19 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 800) -> LanguageCode
     def profiles(batches):
         for block in text_blocks(batches):
             rows = trigram_profile(block.column("text").to_pylist()).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([block.column("known"), pa.array([r.tobytes() for r in rows], pa.binary())],
-                                             ["known", "profile"])
+            yield pa.RecordBatch.from_arrays([block.column("known"), pa.array([r.tobytes() for r in rows], pa.binary()),
+                                              pc.binary_length(block.column("text")).cast(pa.int64())],
+                                             ["known", "profile", "size"])
 
     found = (docs.select("doc_id", "text").join(sample, "doc_id").select("known", "text")
-             .mapInArrow(profiles, "known string, profile binary").toArrow())
+             .mapInArrow(profiles, "known string, profile binary, size long").toArrow())
     if not found.num_rows:
         return None
     rows = np.stack([np.frombuffer(p.as_py(), np.float16) for p in found.column("profile")]).astype(np.float32)
-    return LanguageCodes.fit(rows, found.column("known").to_pylist())
+    langs = found.column("known").to_pylist()
+    model = LanguageCodes.fit(rows, langs)
+    model.limits = loss_limits(rows, langs, found.column("size").to_numpy())
+    return model
 
 
 def identify(model: LanguageCodes | None, texts: list[str | None],
@@ -155,7 +191,16 @@ def predict_language(docs: DataFrame, model: LanguageCodes | None) -> DataFrame:
         predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
+def in_known_language(model: LanguageCodes, texts: list[str | None]) -> np.ndarray:
+    """Whether each text has a letter and fits a language as well as labelled texts of its length do."""
+    best = model.loss(trigram_profile(texts)).min(axis=1)
+    sizes = [len((t or "").encode("utf-8", "surrogatepass")) for t in texts]
+    return np.array([has_letter(t) for t in texts], bool) & (best <= model.limits[_length_class(sizes)])
+
+
 def keep_identified(docs: DataFrame, model: LanguageCodes | None) -> DataFrame:
-    """Rows, with all their columns, whose text is in a known language; `und` ones go."""
+    """Rows, with all their columns, whose text is in one of the languages learned; it takes a model to tell."""
+    if model is None:
+        raise ValueError("no text has a language, so there is nothing to learn languages from")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return keep_texts(docs, lambda texts: identify(shared.value, texts)[0] != UNKNOWN)
+    return keep_texts(docs, lambda texts: in_known_language(shared.value, texts))

@@ -183,6 +183,18 @@ def test_languages_on_held_out_documents(spark, tables_01, docs, empty):
     assert predict_language(empty, model).count() == 0 and fit_languages(table.limit(0)) is None
 
 
+def test_only_texts_in_a_learned_language_stay(spark, tables_01, docs):
+    table = queries.read(spark, tables_01, "documents").select("doc_id", "text", "lang")
+    rng = random.Random(3)
+    noise = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(900)),  # made up for the test
+             "Это русский текст, которого модель не знает. " * 20, "7 " * 400 + "x"]
+    odd = spark.createDataFrame([(-1 - k, t, "en") for k, t in enumerate(noise)], table.schema)
+    kept = keep_identified(table.union(odd), fit_languages(table)).select("doc_id").toPandas().doc_id
+    assert (kept >= 0).all() and len(kept) > 0.995 * table.where("text rlike '[a-zA-Z]'").count()
+    with pytest.raises(ValueError, match="nothing to learn"):
+        keep_identified(docs, None)
+
+
 def test_quality_on_held_out_documents(spark, tables_01, docs, empty):
     scored = queries.quality_scores(spark, tables_01).where("held_out").join(
         queries.read(spark, tables_01, "labels"), "doc_id").toPandas()
