@@ -117,6 +117,15 @@ def test_contained_items_equal_brute_force(spark, docs, empty):
     assert contained_items(empty, table).count() == contained_items(docs, table.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    texts = ["The Blue whale, sings at night in the bay", "blue", "whale blue", "a blue whale sings", None]
+    items = ["blue whale", "Blue", "whale sings at night", "night in", "whale night", "", None, "sings at night in the bay"]
+    got = contained_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                          spark.createDataFrame(list(enumerate(items)) + [(1, "Blue")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [
+        (0, 0), (0, 1), (0, 2), (0, 3), (0, 7), (1, 1), (2, 1), (3, 0), (3, 1)]
+
+
 def test_fingerprints_under_edit(spark, docs, empty):
     rows = [(i * 700, t) for i, t in _documents()]  # ids far apart, so that groups of ids have borders
     got = {r.doc_id: r for r in fingerprints_under_edit(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
