@@ -44,6 +44,17 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             .withColumn("suffix", F.substring_index("host", ".", -2)))
 
 
+def suffix_rates(urls: DataFrame) -> DataFrame:
+    """`host` and `suffix_blocked`: the share of blocked URLs among all others with the host's suffix.
+
+    URLs of the host itself don't count, or a rare suffix would give their label away.
+    """
+    hosts = urls.groupBy("host").agg(F.first("suffix").alias("suffix"), F.sum("label").alias("blocked"), F.count("*").alias("urls"))
+    totals = hosts.groupBy("suffix").agg(F.sum("blocked").alias("all_blocked"), F.sum("urls").alias("all_urls"))
+    rate = (F.col("all_blocked") - F.col("blocked") + 1) / (F.col("all_urls") - F.col("urls") + 2)
+    return hosts.join(totals, "suffix").select("host", rate.alias("suffix_blocked"))
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_words: tuple[str, ...] = BLOCKED_WORDS,
                max_rows: int = 20_000, trees: int = 15) -> DataFrame:
     """`page_id`, `host`, `path`, `rule`, `verdict` and `risk` of every URL; other columns are ignored.
@@ -52,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_word
     subdomains if the URL's path starts with its path; the longest one decides.
     Other URLs are blocked when the trees find a risk above one half. The trees
     learn from at most `max_rows` URLs, chosen by a hash, which are labelled by
-    words in their host; the words themselves are no feature. If these URLs all
+    words in their host; the words themselves are no feature. How often other
+    hosts with the same suffix are blocked is counted over all URLs. If these URLs all
     have one label, each URL keeps its own label. Null URLs count as empty.
     """
     parts = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -66,12 +78,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_word
     label = F.col("host").rlike("|".join(blocked_words)).cast("double")
     described = lexical_features(parts).withColumn("label", label)
     sample = described.orderBy(F.xxhash64("url"), "page_id").limit(max_rows)
-    rate = (F.sum("label") + 1) / (F.count("*") + 2)
-    suffixes = sample.groupBy("suffix").agg(rate.alias("suffix_blocked"))
+    rates = suffix_rates(parts.select("host", F.substring_index("host", ".", -2).alias("suffix"), label.alias("label")))
 
     def assembled(rows: DataFrame) -> DataFrame:
-        known = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5})
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
+        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(rates, "host"))
 
     if sample.select("label").distinct().count() == 2:
         model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=11).fit(assembled(sample).select("features", "label"))

@@ -23,7 +23,7 @@ from lodgeflow.llm.pieces import PieceCodec, Segmenter, decode_documents, encode
 from lodgeflow.llm.quality import fit_quality, keep_quality, score_quality
 from lodgeflow.llm.sharding import balanced_shards
 from lodgeflow.llm.token_files import count_tokens, read_blocks, write_token_files
-from lodgeflow.llm.url_filter import judge_urls
+from lodgeflow.llm.url_filter import judge_urls, suffix_rates
 
 SCHEMA = "doc_id long, text string, score string, component_id string"  # the last two clash with result columns
 ODD = [None, "", "   \n", "one", "One\ttwo", "one two", "1234 !!", "é 中文 ▁ 😀  x", "a" * 3000]
@@ -264,3 +264,13 @@ def test_url_rules_and_filter(spark):
     assert (rows[0].host, rows[0].path, rows[4].host, rows[6].path) == ("www.example.com", "/en/1", "", "")
     assert np.mean([(rows[k].verdict == "block") == (k >= 68) for k in range(8, 128)]) > 0.95
     assert judge_urls(table.limit(0), []).count() == 0
+
+
+def test_suffixes_count_over_all_urls_without_the_own_host(spark):
+    rows = [("a.bad.com", "bad.com", 1.0)] * 3 + [("b.bad.com", "bad.com", 1.0), ("c.bad.com", "bad.com", 0.0), ("x.org", "x.org", 1.0)]
+    rates = dict(map(tuple, suffix_rates(spark.createDataFrame(rows, "host string, suffix string, label double")).collect()))
+    assert rates == {"a.bad.com": 2 / 4, "b.bad.com": 4 / 6, "c.bad.com": 5 / 6, "x.org": 1 / 2}
+    urls = [f"http://{name}{k}.site{k}.org/p" for k in range(150) for name in ("casino-a-b-", "garden")]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(table, [], max_rows=60).collect()}
+    assert np.mean([(v == "block") == (k % 2 == 0) for k, v in verdicts.items()]) > 0.95
