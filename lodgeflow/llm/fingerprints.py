@@ -2,7 +2,8 @@
 
 The fraction is the same for all documents, so a sketch grows with its text.
 The sketch of two joined texts is the union of their sketches, and shares
-between sketches estimate likeness and containment of very unequal texts.
+between sketches estimate likeness and containment of very unequal texts. A short
+text may have no hash below the threshold. Then it is compared by all its shingles.
 """
 
 from __future__ import annotations
@@ -25,20 +26,20 @@ def fingerprint(hashes: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard index of two texts from their sketches; 1 for two without words."""
+    """Jaccard index of two texts from their sets of `with_compared_sets`; 1 for two without words."""
     return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))), F.lit(1.0))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of text a that text b holds; 1 if a has no words."""
+    """Share of text a that text b holds, from their sets of `with_compared_sets`; 1 if a has no words."""
     return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.size(a)), F.lit(1.0))
 
 
 def sketched(docs: DataFrame, width: int = 5, scale: int = SCALE, text: str = "text", name: str = "sketch") -> DataFrame:
     """Add the sketch of a text column: its sorted hashes below the threshold.
 
-    The smallest hash always stays, so that a short text has a sketch too; a
-    text without words, or a null, has an empty one.
+    A text with no hash there keeps its smallest one, which identifies it but
+    isn't for comparison. A text without words, or a null, has an empty sketch.
     """
     low = F.transform("_shingles", lambda h: h.bitwiseAND(F.lit(_HASH_RANGE - 1)))
     return (with_shingles(docs, text, "_shingles", width)
@@ -48,6 +49,22 @@ def sketched(docs: DataFrame, width: int = 5, scale: int = SCALE, text: str = "t
             .drop("_shingles", "_low"))
 
 
+def with_compared_sets(rows: DataFrame, sketches: dict[str, str], width: int = 5, scale: int = SCALE) -> DataFrame:
+    """Replace the sketches of a row's texts by sets that can be compared; `sketches` maps text to sketch columns.
+
+    These are the sketches themselves if each has a hash below the threshold or
+    no words at all, and else all shingles of the row's texts.
+    """
+    short = F.lit(False)
+    for sketch in sketches.values():
+        short |= F.coalesce(F.get(sketch, F.lit(0)) >= _HASH_RANGE // scale, F.lit(False))
+    rows = rows.withColumn("_short", short)
+    for text, sketch in sketches.items():
+        rows = (with_shingles(rows.withColumn("_text", F.when(F.col("_short"), F.col(text))), "_text", "_all", width)
+                .withColumn(sketch, F.when(F.col("_short"), F.col("_all")).otherwise(F.col(sketch))))
+    return rows.drop("_short", "_text", "_all")
+
+
 def _lower_neighbours(groups: DataFrame) -> DataFrame:
     """For every group of ids, the largest id below it; for the lowest group, the largest of all."""
     wide = groups.withColumn("wide", F.floor(F.col("bucket") / GROUPS))
@@ -97,10 +114,13 @@ def fingerprints_under_edit(docs: DataFrame, width: int = 5, scale: int = SCALE)
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half),
                       F.substring(F.col("next_text"), F.lit(1), half))
-    rows = sketched(pairs.select("doc_id", "sketch", "next_sketch", size.cast("long").alias("n_chars"),
+    rows = sketched(pairs.select("doc_id", "text", "next_text", "sketch", "next_sketch", size.cast("long").alias("n_chars"),
                                  edited.alias("edited")), width, scale, "edited", "edited_sketch")
+    rows = (rows.withColumn("fingerprint", fingerprint(F.col("sketch")))
+            .withColumn("edited_fingerprint", fingerprint(F.col("edited_sketch"))))
+    rows = with_compared_sets(rows, {"text": "sketch", "next_text": "next_sketch", "edited": "edited_sketch"}, width, scale)
     return rows.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprint(F.col("sketch")).alias("fingerprint"), fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
+        "fingerprint", "edited_fingerprint",
         likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))

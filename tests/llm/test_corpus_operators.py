@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgeflow.llm import queries
 from lodgeflow.llm.components import connected_components
 from lodgeflow.llm.decontamination import contained_items
-from lodgeflow.llm.fingerprints import fingerprints_under_edit
+from lodgeflow.llm.fingerprints import containment, fingerprints_under_edit, sketched, with_compared_sets
 from lodgeflow.llm.jaccard_join import jaccard_components, linked_roots
 from lodgeflow.llm.language import fit_languages, keep_identified, predict_language
 from lodgeflow.llm.main_text import extract, induce_wrapper, main_texts
@@ -142,6 +142,20 @@ def test_fingerprints_under_edit(spark, docs, empty):
     assert fingerprints_under_edit(docs.limit(1)).count() == 1
 
 
+def test_short_texts_are_compared_by_all_shingles(spark):
+    rng = random.Random(4)
+    long = [f"w{rng.randrange(900)}" for _ in range(300)]
+    rows = [(k, " ".join(long[k:k + 6]), " ".join(long)) for k in range(60)] + [(60, "", " ".join(long))]
+    table = spark.createDataFrame(rows, "doc_id long, part string, whole string")
+    table = sketched(sketched(table, text="part", name="a"), text="whole", name="b")
+    sets = with_compared_sets(table, {"part": "a", "whole": "b"})
+    assert {r[0] for r in sets.select(containment(F.col("a"), F.col("b"))).collect()} == {1.0}
+    pairs = [(k, f"a{k} b c d e f g h i j k l") for k in range(40)]
+    for r in fingerprints_under_edit(spark.createDataFrame(pairs, "doc_id long, text string")).collect():
+        if int(r.fingerprint, 16) >= 1 << 45:  # no hash below the threshold; seven of eight shingles are shared
+            assert r.near_next == 7 / 9
+
+
 def test_shards_are_balanced_and_gapless(spark, tables_01, empty):
     rows = balanced_shards(queries.read(spark, tables_01, "documents")).toPandas()
     sizes = rows.groupby("shard")["size"].sum()
