@@ -1,10 +1,10 @@
 """SentencePiece encoding with seeded merge-dropout, and its lossless decoding.
 
 A text is cut into words with the spaces before them. Within a word, candidate
-merges wait in an agenda, best score first. A keyed hash of the seed, the word
-and the candidate's place skips a share of them. So one seed always gives the
-same segmentation, another seed a different one, and both decode to the same
-text. Without dropout the ids are those of the SentencePiece model itself.
+merges wait in an agenda, best score first. A keyed hash of the seed, the
+document, the word's place in it and the candidate's place skips a share of them.
+So a word is cut anew wherever it stands, yet one seed always gives a document
+the same segmentation, and every segmentation decodes to the same text. Without dropout the ids are those of the SentencePiece model itself.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ import os
 import re
 import zlib
 from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from lodgeflow.llm.text import text_blocks
+from lodgeflow.llm.text import mix, text_blocks
 
 _UNITS = re.compile(" *[^ ]+| +")
 _CACHED_LENGTH, _CACHED_UNITS = 40, 120_000
@@ -35,40 +36,70 @@ def read_model(path: str | None = None) -> bytes:
 
 
 class Segmenter(dict):
-    """Maps a word, with the spaces before it, to its packed 32-bit ids, and remembers short words."""
+    """Maps a word, with the spaces before it, to its packed 32-bit ids without dropout, and remembers short words.
+
+    `merges` has the places of the merges that lead there. Where dropout skips
+    none of them, a word keeps these ids; elsewhere it is cut with its own key.
+    """
 
     def __init__(self, pieces: PieceCodec, dropout: float, seed: int):
         super().__init__()
         self.pieces, self.seed, self.skipped_below = pieces, seed, int(dropout * (1 << 32))
+        self.merges: dict[str, bytes] = {}
 
     def __missing__(self, unit: str) -> bytes:
         ids = array("i", self._segment(unit)).tobytes()
         if len(unit) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_UNITS:
-                self.clear()
             self[unit] = ids
         return ids
 
-    def _key(self, unit: str) -> int:
-        return zlib.crc32(unit.encode(), self.seed) + (self.seed << 32)
-
     def learn(self, units: set[str]) -> None:
         """Segment all short words among `units` that aren't known yet, in common rounds."""
         new = [u for u in units if u not in self and len(u) <= _CACHED_LENGTH]
         if len(self) + len(new) > _CACHED_UNITS:
             self.clear()
+            self.merges.clear()
             new = [u for u in units if len(u) <= _CACHED_LENGTH]
+        for unit, (ids, places) in zip(new, self._cut(new)):
+            if ids is not None:
+                self[unit], self.merges[unit] = ids, places
+
+    def with_dropout(self, units: list[str], keys: np.ndarray) -> list[bytes]:
+        """Ids of each word, with merges skipped by its own key; the words must have been learned."""
+        found = list(map(self.__getitem__, units))
+        places = [self.merges.get(u) for u in units]
+        merges = np.frombuffer(b"".join(p or b"" for p in places), np.uint64)
+        word = np.repeat(np.arange(len(units)), [len(p or b"") // 8 for p in places])
+        changed = np.unique(word[self._skipped(keys[word] ^ merges)]).tolist()
+        for i, (ids, _) in zip(changed, self._cut([units[i] for i in changed], keys[changed])):
+            found[i] = ids
+        for i, p in enumerate(places):
+            if p is None:
+                found[i] = array("i", self._segment(units[i], int(keys[i]))).tobytes()
+        return found
+
+    def _skipped(self, place: np.ndarray) -> np.ndarray:
+        place = place * np.uint64(0x9E3779B97F4A7C15)
+        return (place ^ place >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32) < self.skipped_below
+
+    def _cut(self, new: list[str], keys: np.ndarray | None = None) -> list[tuple[bytes | None, bytes]]:
+        """Packed ids and merge places of short words; no ids for a word with characters that aren't pieces."""
         if not new:
-            return
+            return []
         size = np.array([len(u) for u in new])
         first = np.concatenate([[0], np.cumsum(size)])
         piece = self.pieces.of_char[np.frombuffer("".join(new).encode("utf-32-le"), np.uint32)]
         unit = np.repeat(np.arange(len(new)), size)
         at = np.arange(len(piece)) - first[unit]
-        keys = np.array([self._key(u) for u in new], np.uint64) if self.skipped_below else None
         odd = np.zeros(len(new), bool)
         odd[unit[piece < 0]] = True
 
+        def place_of(left: np.ndarray) -> np.ndarray:
+            """Place of the candidates that start at symbols `left`: both starts and the length."""
+            after = np.minimum(left + 2, len(piece) - 1)
+            end = np.where((left + 2 < len(piece)) & (unit[after] == unit[left]), at[after], size[unit[left]])
+            return (at[left] << 40 ^ at[left + 1] << 20 ^ end - at[left]).astype(np.uint64)
+
         def waiting(i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Rank and merged piece of the candidates that start at symbols `i`."""
             rank, merged = np.full(len(i), _NONE, np.int32), np.zeros(len(i), np.int32)
@@ -80,19 +111,14 @@ class Segmenter(dict):
             hit = self.pieces.pairs[found] == pair
             inner, left, found = inner[hit], left[hit], found[hit]
             if keys is not None:
-                after = np.minimum(left + 2, len(piece) - 1)
-                end = np.where((left + 2 < len(piece)) & (unit[after] == unit[left]), at[after], size[unit[left]])
-                place = keys[unit[left]] ^ (at[left] << 40 ^ at[left + 1] << 20 ^ end - at[left]).astype(np.uint64)
-                place *= np.uint64(0x9E3779B97F4A7C15)
-                place = (place ^ place >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
-                kept = place >= self.skipped_below
+                kept = ~self._skipped(keys[unit[left]] ^ place_of(left))
                 inner, found = inner[kept], found[kept]
             merged[inner] = self.pieces.merged[found]
             rank[inner] = self.pieces.rank[merged[inner]]
             return rank, merged
 
         rank, merged = waiting(np.arange(len(piece)))
-        done = []
+        done, made = [], [(np.empty(0, np.int64), np.empty(0, np.uint64))]
         while len(piece):
             starts = np.flatnonzero(np.diff(unit, prepend=-1))
             best = np.minimum.reduceat(rank, starts)
@@ -105,6 +131,8 @@ class Segmenter(dict):
                     break
             chosen = np.flatnonzero(rank == of_unit)
             chosen = chosen[np.diff(unit[chosen], prepend=-1) != 0]
+            if keys is None:
+                made.append((unit[chosen], place_of(chosen)))
             piece[chosen] = merged[chosen]
             left = np.ones(len(piece), bool)
             left[chosen + 1] = False
@@ -112,17 +140,19 @@ class Segmenter(dict):
             chosen -= np.arange(len(chosen))
             changed = np.concatenate([chosen, chosen[chosen > 0] - 1])
             rank[changed], merged[changed] = waiting(changed)
-        unit, piece = (np.concatenate(x) for x in zip(*done))
-        order = np.argsort(unit, kind="stable")
-        packed = piece[order].astype(np.int32).tobytes()
-        ends = np.cumsum(np.bincount(unit, minlength=len(new))).tolist()
-        for name, is_odd, a, b in zip(new, odd.tolist(), [0, *ends], ends):
-            if not is_odd:
-                self[name] = packed[4 * a:4 * b]
-
-    def _segment(self, unit: str) -> list[int]:
+
+        def by_word(parts: list[tuple[np.ndarray, np.ndarray]], kind: type) -> list[bytes]:
+            word, values = (np.concatenate(x) for x in zip(*parts))
+            packed = values[np.argsort(word, kind="stable")].astype(kind).tobytes()
+            ends = (np.cumsum(np.bincount(word, minlength=len(new))) * np.dtype(kind).itemsize).tolist()
+            return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+        return [(None if o else ids, places) for o, ids, places in zip(
+            odd.tolist(), by_word(done, np.int32), by_word(made, np.uint64))]
+
+    def _segment(self, unit: str, key: int | None = None) -> list[int]:
+        """Ids of one word of any length; without a key no merge is skipped."""
         scores, known, below = self.pieces.scores, self.pieces.ids, self.skipped_below
-        key = self._key(unit) if below else 0
         parts: list[str | None] = list(unit)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda: list[tuple[float, int, int, str]] = []
@@ -132,7 +162,7 @@ class Segmenter(dict):
             score = scores.get(merged)
             if score is None:
                 return
-            if below:
+            if key is not None:
                 place = (key ^ (left << 40) ^ (right << 20) ^ len(merged)) * 0x9E3779B97F4A7C15 & _MASK
                 if ((place ^ place >> 29) * 0xBF58476D1CE4E5B9 & _MASK) >> 32 < below:
                     return
@@ -189,14 +219,23 @@ class PieceCodec:
                 self.of_char[ord(piece)] = i
         self._segmenters: dict[tuple[float, int], Segmenter] = {}
 
-    def encode_all(self, texts: list[str | None], dropout: float = 0.0, seed: int = 0) -> list[np.ndarray]:
-        """Ids of each text; none for an empty text or null."""
+    def encode_all(self, texts: list[str | None], dropout: float = 0.0, seed: int = 0,
+                   doc_ids: list[int | None] | None = None) -> list[np.ndarray]:
+        """Ids of each text; none for an empty text or null. With dropout, they also depend on the document's id."""
         if (dropout, seed) not in self._segmenters:
             self._segmenters[dropout, seed] = Segmenter(self, dropout, seed)
         segmenter = self._segmenters[dropout, seed]
         units = [_UNITS.findall(" " + text) if text else [] for text in texts]
         segmenter.learn(set().union(*units))
-        return [np.frombuffer(b"".join(map(segmenter.__getitem__, own)), np.int32) for own in units]
+        if not dropout:
+            return [np.frombuffer(b"".join(map(segmenter.__getitem__, own)), np.int32) for own in units]
+        keys = [np.empty(0, np.uint64)]
+        start = mix(np.array([seed & _MASK], np.uint64))
+        for doc_id, own in zip(doc_ids or [0] * len(texts), units):
+            document = mix(start + np.uint64((doc_id or 0) & _MASK))
+            keys.append(mix(document + np.arange(len(own), dtype=np.uint64)))
+        cut = iter(segmenter.with_dropout([u for own in units for u in own], np.concatenate(keys)))
+        return [np.frombuffer(b"".join(islice(cut, len(own))), np.int32) for own in units]
 
     def forget(self) -> None:
         """Drop the remembered words; called at the end of a task."""
@@ -221,12 +260,11 @@ def shared_codec(model: bytes) -> PieceCodec:
     return _codecs[key]
 
 
-def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0,
-                     variants: int = 4) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """`doc_id`, `token_ids`, `n_tokens` and `lossless` of every row, from its whole text.
 
-    A document uses one of `variants` seeds, chosen by its id, so that a common
-    word is cut in several ways across the corpus. `lossless` tells whether
+    Merges are skipped anew for every word of every document, so that a common
+    word is cut in many ways across the corpus. `lossless` tells whether
     decoding gives the text back. A null text has no tokens, like an empty one.
     Other columns are ignored.
     """
@@ -236,12 +274,7 @@ def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed:
         codec = shared_codec(shared.value)
         for block in text_blocks(batches):
             texts = block.column("text").to_pylist()
-            variant = np.array([(i or 0) % variants for i in block.column("doc_id").to_pylist()])
-            ids: list = [None] * len(texts)
-            for v in range(variants):
-                rows = np.flatnonzero(variant == v).tolist()
-                for row, own in zip(rows, codec.encode_all([texts[r] for r in rows], dropout, seed * variants + v)):
-                    ids[row] = own
+            ids = codec.encode_all(texts, dropout, seed, block.column("doc_id").to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"),

@@ -179,6 +179,21 @@ def test_pieces_match_the_model_and_decode():
     assert segmenter and all(ids == np.array(segmenter._segment(w), np.int32).tobytes() for w, ids in segmenter.items())
 
 
+def test_dropout_cuts_a_word_anew_wherever_it_stands():
+    codec = PieceCodec(read_model())
+    words = [f" {w}" for _, t in _documents() for w in (t or "").split()] + [" the"] * 400
+    keys = np.random.default_rng(1).integers(0, 1 << 63, len(words), dtype=np.uint64)
+    segmenter = Segmenter(codec, 0.3, 4)
+    segmenter.learn(set(words))
+    got = segmenter.with_dropout(words, keys)
+    assert got == [np.array(segmenter._segment(w, int(k)), np.int32).tobytes() for w, k in zip(words, keys)]
+    assert len(set(got[-400:])) > 1
+    text = "information " * 300
+    first, second = codec.encode_all([text, text], 0.1, 0, [4, 8])
+    assert first.tolist() != second.tolist() and codec.decode(first) == codec.decode(second) == text
+    assert len({tuple(codec.encode(text[:12 * n], 0.1)[-6:]) for n in range(1, 200)}) > 4
+
+
 def test_encoded_documents_decode_to_their_text(docs, empty):
     tokens = encode_documents(docs, read_model())
     assert {r.doc_id: r.text for r in decode_documents(tokens, read_model()).collect()} == {
