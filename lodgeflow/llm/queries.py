@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.collocations import collocations
 from lodgeflow.llm.decontamination import contained_items
 from lodgeflow.llm.fingerprints import fingerprints_under_edit
 from lodgeflow.llm.jaccard_join import jaccard_components
 from lodgeflow.llm.language import fit_languages, predict_language
+from lodgeflow.llm.licenses import find_licenses
 from lodgeflow.llm.main_text import main_texts
 from lodgeflow.llm.pieces import encode_documents, read_model
 from lodgeflow.llm.quality import fit_quality, score_quality
@@ -85,3 +87,13 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the trained filter."""
     return judge_urls(read(spark, tables, "pages"), URL_RULES)
+
+
+def license_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses that each document names or quotes."""
+    return find_licenses(read(spark, tables, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best, over all documents."""
+    return collocations(read(spark, tables, "documents"))

@@ -62,6 +62,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end; A-Z count as lower case."""
+    up, down = _power_table(len(data))
+    lower = data + np.uint8(32) * ((data >= 65) & (data <= 90))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(lower * up, out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every text, and the index of each text's first word (one more entry ends the last)."""
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
@@ -71,12 +80,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     before = np.empty_like(gap)
     before[0], before[1:] = True, gap[:-1]
     starts, ends = np.flatnonzero(before & ~gap), np.flatnonzero(gap & ~before)
-    up, down = _power_table(len(data))
-    lower = data + np.uint8(32) * ((data >= 65) & (data <= 90))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(lower * up, out=total[1:])
-    words = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return words, np.concatenate([[0], np.searchsorted(starts, ends_of_text)])
+    return span_hashes(data, starts, ends), np.concatenate([[0], np.searchsorted(starts, ends_of_text)])
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
