@@ -74,15 +74,45 @@ def _classes_of(resort: Column) -> Column:
                                  lambda o: _present(o["accomdationClasses"])))
 
 
+def json_objects(text) -> Column:
+    """The fields of a text that is one complete JSON object, as a list of one; any other text gives another size or null.
+
+    In brackets, a text with anything but white space around its object is no list of one object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_variant_get(listed, "$", "array<map<string,variant>>")
+
+
+def is_object(objects) -> Column:
+    """Whether `json_objects` found one complete object."""
+    return F.coalesce((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def has_value(fields: Column) -> Column:
+    """Whether any field of an object isn't null."""
+    return F.coalesce(F.exists(F.map_values(fields), lambda v: v.isNotNull() & ~F.is_variant_null(v)), F.lit(False))
+
+
+def _request_info(info: Column) -> Column:
+    """What a document says about its request, each field on its own, so that one of a wrong type costs no other."""
+    resort_id = F.try_variant_get(info, "$.resort_id", "string")
+    texts = ("resort_name", "check_in", "check_out", "fetch_timestamp")
+    return F.struct(
+        F.when(resort_id.rlike(r"\A-?[0-9]+\z"), integer_text(resort_id)).alias("resort_id"),
+        *[F.try_variant_get(info, f"$.{name}", "string").alias(name) for name in texts])
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Parse each reply body and give it one verdict.
 
     Output keeps `file_name`, `body`, the parsed `doc` struct, `parses` (one
-    complete JSON object), `answered` (the response has a non-null field) and `verdict`:
-    'malformed' when the body is not one complete JSON object, lacks
-    `request_info`, or holds a count or point value that is not an integer
-    string; 'failed' when `api_response` is missing, null or has no non-null
-    field; 'no_offers' when no accommodation class exists; else 'usable'.
+    complete JSON object, whatever the types of its fields), `info` (whose
+    reply it is), `responded` (the response isn't null), `answered` (it has a
+    non-null field) and `verdict`: 'malformed' when the body is not one complete
+    JSON object, lacks `request_info`, or holds a field of a wrong type, such as
+    a count or point value that is not an integer string; 'failed' when
+    `api_response` is missing, null or has no non-null field; 'no_offers' when
+    no accommodation class exists; else 'usable'.
     """
     parsed = replies.select(
         "file_name",
@@ -91,13 +121,12 @@ def parse_replies(replies: DataFrame) -> DataFrame:
                                                  "columnNameOfCorruptRecord": _CORRUPT}).alias("doc"),
     )
     doc = F.col("doc")
-    # In brackets, a body with anything before or after its object is no list of one object.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    parsed = parsed.withColumn("_objects", F.try_variant_get(listed, "$", "array<map<string,variant>>"))
-    complete = F.coalesce((F.size("_objects") == 1) & F.get("_objects", F.lit(0)).isNotNull(), F.lit(False))
-    parses = complete & doc.isNotNull() & doc[_CORRUPT].isNull()
-    reply = F.try_variant_get(F.get("_objects", F.lit(0))["api_response"], "$", "map<string,variant>")
-    answered = F.coalesce(F.exists(F.map_values(reply), lambda v: v.isNotNull() & ~F.is_variant_null(v)), F.lit(False))
+    parsed = parsed.withColumn("_objects", json_objects(F.col("body")))
+    complete = is_object("_objects")
+    typed = complete & doc.isNotNull() & doc[_CORRUPT].isNull()
+    fields = F.get("_objects", F.lit(0))
+    response = fields["api_response"]
+    answered = has_value(F.try_variant_get(response, "$", "map<string,variant>"))
 
     api = doc["api_response"]
     bad_numbers = _any(api["resorts"], lambda r: _any(r["resortOfferings"], lambda o: _any(
@@ -109,13 +138,15 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )))
     has_class = _any(api["resorts"], lambda r: F.size(_classes_of(r)) > 0)
     verdict = (
-        F.when(~parses | doc["request_info"].isNull() | bad_numbers, F.lit(MALFORMED))
+        F.when(~typed | doc["request_info"].isNull() | bad_numbers, F.lit(MALFORMED))
         .when(~answered, F.lit(FAILED))
         .when(~has_class, F.lit(NO_OFFERS))
         .otherwise(F.lit(USABLE))
     )
-    return (parsed.withColumn("parses", parses).withColumn("answered", answered).withColumn("verdict", verdict)
-            .drop("_objects"))
+    return parsed.select(
+        "file_name", "body", "doc", complete.alias("parses"), _request_info(fields["request_info"]).alias("info"),
+        (response.isNotNull() & ~F.is_variant_null(response)).alias("responded"), answered.alias("answered"),
+        verdict.alias("verdict"))
 
 
 def response_quality(parsed: DataFrame) -> DataFrame:
@@ -305,28 +336,21 @@ def archive_name(info: Column) -> Column:
 
 
 def reply_archive_lines(parsed: DataFrame) -> DataFrame:
-    """Each parsable document as a one-line envelope with its archive name.
+    """Each document that is a JSON object as a one-line envelope with its archive name.
 
-    `record` holds `request_info` and `api_response` as written (unknown
-    fields included, nulls written out), re-serialised compactly so that it
-    fits on one line.
+    `record` is the whole document as written, nulls and unknown fields
+    included, re-serialised compactly so that it fits on one line. A field of
+    another type than expected leaves the columns made from it null.
     """
-    info = F.col("doc.request_info")
-    raw_info = F.get_json_object("body", "$.request_info")
-    raw_api = F.get_json_object("body", "$.api_response")
-    record = F.concat(
-        F.lit('{"request_info": '), F.coalesce(raw_info, F.lit("null")),
-        F.lit(', "api_response": '), F.coalesce(raw_api, F.lit("null")), F.lit("}"),
-    )
     return parsed.filter("parses").select(
         "file_name",
-        archive_name(info).alias("archive_name"),
-        info["resort_id"].alias("resort_id"),
-        info["check_in"].alias("check_in"),
-        info["check_out"].alias("check_out"),
-        info["fetch_timestamp"].alias("fetch_timestamp"),
-        F.col("doc.api_response").isNotNull().alias("success"),
-        record.alias("record"),
+        archive_name(F.col("info")).alias("archive_name"),
+        "info.resort_id",
+        "info.check_in",
+        "info.check_out",
+        "info.fetch_timestamp",
+        F.coalesce("responded", F.lit(False)).alias("success"),
+        F.get_json_object("body", "$").alias("record"),
     )
 
 

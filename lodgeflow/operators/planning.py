@@ -71,7 +71,7 @@ def request_rejects(demand: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def _archived(parsed: DataFrame) -> DataFrame:
     """The stay that each complete reply answers, with its path, time and whether the response has a non-null field."""
-    info = F.col("doc.request_info")
+    info = F.col("info")
     reply = F.when(F.col("parses"), F.struct(
         info["resort_id"].alias("_rid"),
         info["check_in"].alias("_in"),

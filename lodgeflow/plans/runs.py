@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, reports
+from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, replay, reports
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
 from lodgeflow.session import work_dir
 from lodgeflow.sources import sinks
@@ -140,12 +140,19 @@ def offer_refresh_run(spark: SparkSession, tables_root: str, run_ts=None,
     plan = w.table("request_plan", planning.request_plan(demand, mapping))
     rejects = w.table("request_rejects", planning.request_rejects(demand, mapping))
 
-    parsed_path = w.path("_parsed_replies")
     replies = t.fetch_replies if replies_path is None else response_source(spark, replies_path, json_lines)
+    _write_offer_tables(w, plan, rejects, replies, run_ts)
+    return w.result()
+
+
+def _write_offer_tables(w: _Writer, plan: DataFrame, rejects: DataFrame, replies: DataFrame, run_ts) -> None:
+    """Write the fetch ledger of a plan and all offer tables from an archive of replies."""
+    spark = w.spark
+    parsed_path = w.path("_parsed_replies")
     # Staged once for all extractors; the raw body is kept only where the quarantine needs it.
     parsed = offers.parse_replies(replies)
     body = F.when(F.col("verdict") == offers.MALFORMED, F.col("body")).alias("body")
-    sinks.write_table(parsed.select("file_name", body, "doc", "parses", "answered", "verdict"), parsed_path)
+    sinks.write_table(parsed.select("file_name", body, "doc", "parses", "info", "answered", "verdict"), parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
     ledger = w.table("fetch_ledger", planning.fetch_ledger(plan, parsed))
@@ -165,7 +172,27 @@ def offer_refresh_run(spark: SparkSession, tables_root: str, run_ts=None,
     sinks.timestamped_extract(details, w.path("extracts"), "offers", run_ts)
     sinks.timestamped_extract(daily, w.path("extracts"), "daily", run_ts)
     sinks.timestamped_extract(summary_df, w.path("extracts"), "summary", run_ts)
-    return w.result()
+
+
+def offer_replay_run(spark: SparkSession, tables_root: str, run_ts=None, output_root: str | None = None) -> DataFrame:
+    """Run the whole offer flow without the live service, from demand to offers, on recorded exchanges.
+
+    Each planned lookup takes its last good recorded answer. The answers are
+    archived as reply documents, failed lookups too, and the ledger and all
+    offer tables are written from that archive. Returns one row per lookup with
+    its answer or the reason why it has none. A rerun replaces all outputs.
+    """
+    run_ts = run_ts or _now()
+    t = Tables(spark, tables_root)
+    w = _Writer(spark, output_root or default_output(spark, "offer_replay", tables_root))
+    demand = w.table("request_demand", planning.request_demand(t.demand_orders))
+    mapping = planning.resort_id_mapping(t.resort_id_map)
+    plan = w.table("request_plan", planning.request_plan(demand, mapping).distinct())
+    rejects = w.table("request_rejects", planning.request_rejects(demand, mapping))
+    lookups = w.table("replayed_lookups", replay.replay_lookups(plan, t.offer_requests))
+    archive = w.table("fetch_replies", replay.archive_documents(lookups, run_ts))
+    _write_offer_tables(w, plan, rejects, archive, run_ts)
+    return lookups
 
 
 def snapshot_history_backfill_run(spark: SparkSession, tables_root: str,

@@ -82,6 +82,14 @@ DEMAND_ORDERS = _fields(
 
 FETCH_REPLIES = _fields(("file_name", StringType()), ("body", StringType()))
 
+OFFER_REQUESTS = _fields(
+    ("request_no", LongType()),
+    ("request_body", StringType()),
+    ("sent_at", TimestampNTZType()),
+    ("status_code", LongType()),
+    ("reply_body", StringType()),
+)
+
 TABLES = {
     "resorts": RESORTS,
     "code_names": CODE_NAMES,
@@ -92,6 +100,7 @@ TABLES = {
     "inventory": INVENTORY,
     "demand_orders": DEMAND_ORDERS,
     "fetch_replies": FETCH_REPLIES,
+    "offer_requests": OFFER_REQUESTS,
 }
 
 # Snapshot columns: the inventory without its id and soft-delete flag.

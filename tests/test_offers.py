@@ -15,7 +15,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from lodgeflow.operators import offers
+from lodgeflow.operators import offers, planning
 from lodgeflow.plans import queries
 from lodgeflow.schemas import FETCH_REPLIES
 
@@ -260,7 +260,35 @@ def test_verdicts_of_unusual_documents(spark):
     assert got == cases
 
 
+def test_documents_with_fields_of_other_types_still_count_as_replies(spark):
+    # Documents made up for this test.
+    info = {"resort_id": "69", "resort_name": "A & B", "check_in": "2026-03-01", "check_out": "2026-03-03",
+            "fetch_timestamp": "2026-01-11T10:00:00"}
+    docs = {
+        "text_id": {"request_info": info, "api_response": {"x": 1}, "note": {"kept": None}},
+        "text_response": {"request_info": {**info, "resort_id": 69}, "api_response": "error"},
+        "list_name": {"request_info": {**info, "resort_name": ["A"]}, "api_response": {"resorts": 5}},
+        "no_info": {"api_response": None, "request_info": 3},
+        "broken": None,
+    }
+    rows = [(name, json.dumps(d, indent=1) if d else '{"request_info": ') for name, d in docs.items()]
+    parsed = offers.parse_replies(spark.createDataFrame(rows, "file_name string, body string"))
+    got = {r.file_name: r for r in offers.reply_archive_lines(parsed).collect()}
+    assert {name: json.loads(r.record) for name, r in got.items()} == {k: d for k, d in docs.items() if d}
+    assert all("\n" not in r.record for r in got.values())
+    assert {name: (r.resort_id, r.success) for name, r in got.items()} == {
+        "text_id": (69, True), "text_response": (69, True), "list_name": (69, True), "no_info": (None, False)}
+    assert got["text_id"].archive_name == "resort_69_A__B_2026-03-01_to_2026-03-03_20260111_100000.json"
+    plan = spark.createDataFrame([(69, "A", 1.0, "P", "2026-03-01", "2026-03-03")],
+                                 "ResortId long, Resort string, external_id double, product_id string, "
+                                 "check_in string, check_out string")
+    ledger = {r.filepath: r.status for r in planning.fetch_ledger(plan, parsed).collect()}
+    assert ledger == {"text_id": "SUCCESS", "text_response": "FAILED", "list_name": "SUCCESS"}
+    assert {r.verdict for r in offers.response_quality(parsed).collect()} == {"malformed"}
+
+
 def test_replies_are_parsed_once(spark, tables_01):
     for name in ("offer_details", "daily_breakdown", "offer_summary", "fetch_ledger"):
         plan = getattr(queries, name)(spark, tables_01)._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("from_json") == 1, name
+        assert plan.count("from_json") == (name != "fetch_ledger"), name  # the ledger needs no typed document
+        assert plan.count("AS _objects") == 1, name
