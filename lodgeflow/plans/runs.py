@@ -239,18 +239,22 @@ def alert_digest_parts_run(spark: SparkSession, tables_root: str, as_of=DEFAULT_
 
 def alert_outbox_run(spark: SparkSession, per_order_path: str, output_root: str, sender: str, recipients,
                      subject: str | None = None, run_ts=None, default_vendor: str = alerts.DEFAULT_VENDOR,
-                     by_vendor: bool = False) -> DataFrame:
+                     by_vendor: bool = False, max_bytes: int | None = None) -> DataFrame:
     """Per-request minima (as written by the availability run) to an outbox table.
 
-    Writes the alert lines and the outbox (one message, or one per vendor
-    with `by_vendor`) under `output_root` and returns the outbox. Nothing is
-    sent: delivery reads the outbox.
+    Writes the alert lines and the outbox under `output_root` and returns the
+    outbox: one message, one per vendor with `by_vendor`, or with `max_bytes` as
+    many as are needed to keep each below that size, which suits alert sets of
+    any size. Nothing is sent: delivery reads the outbox.
     """
     run_ts = run_ts or _now()
     w = _Writer(spark, output_root)
     per_order = spark.read.parquet(per_order_path)
     lines = w.table("alert_lines", alerts.alert_lines(alerts.alert_candidates(per_order, default_vendor)))
-    digest = alerts.alert_digest_by_vendor(lines, run_ts) if by_vendor else alerts.alert_digest(lines, run_ts)
+    if max_bytes is not None:
+        digest = alerts.alert_digest_parts(lines, run_ts, max_bytes)
+    else:
+        digest = alerts.alert_digest_by_vendor(lines, run_ts) if by_vendor else alerts.alert_digest(lines, run_ts)
     return w.table("alert_outbox", alerts.alert_outbox(digest, sender, recipients, subject))
 
 

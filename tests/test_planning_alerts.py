@@ -120,7 +120,7 @@ def test_digest_is_ordered_and_partition_independent(alert_rows):
     body = one.html_body
     assert body.index("Alpine") < body.index("Bay &lt;Club") < body.index("Cedar Inn")
     assert body.index("<td>Bed2</td>") < body.index("<td>Studio</td>")
-    assert "Mean units: 3.2" in body and "Mean units" not in one.text_body
+    assert "finds 3.2 free units on average" in body and "3.2" not in one.text_body
     # 12:30 UTC on the first day of daylight saving time is 08:30 in New York.
     assert one.report_time == "2026-03-08 08:30:00 (ET)"
 
