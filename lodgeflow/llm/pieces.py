@@ -14,7 +14,6 @@ import os
 import re
 import zlib
 from array import array
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,25 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _slices(data: bytes, ends: np.ndarray) -> list[bytes]:
+    ends = ends.tolist()
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def _joined(packed: list[bytes], kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Values of all packed arrays, one after the other, and where each one's end."""
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed))
+    return np.frombuffer(b"".join(packed), kind), np.cumsum(sizes) // np.dtype(kind).itemsize
+
+
+def _stretches(ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the values of the chosen stretches, in order, and the place in `chosen` that each belongs to."""
+    starts = np.concatenate([[0], ends[:-1]])[chosen] if len(chosen) else chosen
+    sizes = ends[chosen] - starts
+    owner = np.repeat(np.arange(len(chosen)), sizes)
+    return np.arange(len(owner)) + (starts - np.cumsum(sizes) + sizes)[owner], owner
+
+
 class Segmenter(dict):
     """Maps a word, with the spaces before it, to its packed 32-bit ids without dropout, and remembers short words.
 
@@ -53,39 +71,59 @@ class Segmenter(dict):
             self[unit] = ids
         return ids
 
-    def learn(self, units: set[str]) -> None:
-        """Segment all short words among `units` that aren't known yet, in common rounds."""
+    def learn(self, units: list[str]) -> None:
+        """Segment all short words among distinct `units` that aren't known yet, in common rounds."""
         new = [u for u in units if u not in self and len(u) <= _CACHED_LENGTH]
         if len(self) + len(new) > _CACHED_UNITS:
             self.clear()
             self.merges.clear()
             new = [u for u in units if len(u) <= _CACHED_LENGTH]
-        for unit, (ids, places) in zip(new, self._cut(new)):
-            if ids is not None:
-                self[unit], self.merges[unit] = ids, places
-
-    def with_dropout(self, units: list[str], keys: np.ndarray) -> list[bytes]:
-        """Ids of each word, with merges skipped by its own key; the words must have been learned."""
-        found = list(map(self.__getitem__, units))
-        places = [self.merges.get(u) for u in units]
-        merges = np.frombuffer(b"".join(p or b"" for p in places), np.uint64)
-        word = np.repeat(np.arange(len(units)), [len(p or b"") // 8 for p in places])
-        changed = np.unique(word[self._skipped(keys[word] ^ merges)]).tolist()
-        for i, (ids, _) in zip(changed, self._cut([units[i] for i in changed], keys[changed])):
-            found[i] = ids
-        for i, p in enumerate(places):
-            if p is None:
-                found[i] = array("i", self._segment(units[i], int(keys[i]))).tobytes()
-        return found
+        odd, *packed = self._cut(new)
+        ids, places = (_slices(values.tobytes(), ends * values.itemsize) for values, ends in packed)
+        for unit, unknown, own, merges in zip(new, odd.tolist(), ids, places):
+            if not unknown:
+                self[unit], self.merges[unit] = own, merges
+
+    def with_dropout(self, units: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and where each word's end; merges are skipped by the word's own key.
+
+        Words that repeat are learned, and cut anew only where one of their
+        merges is skipped. Others are cut at once with their key, which gives the same ids.
+        """
+        numbers = dict(zip(dict.fromkeys(units), range(len(units))))
+        word = np.fromiter(map(numbers.__getitem__, units), np.int64, len(units))
+        distinct, times = list(numbers), np.bincount(word)
+        self.learn([distinct[i] for i in np.flatnonzero(times > 1).tolist()])
+        merges = [self.merges.get(u) for u in distinct]
+        known = np.array([m is not None for m in merges], bool)
+        places, place_ends = _joined([m or b"" for m in merges], np.uint64)
+        ids, ends = _joined([self[u] if m is not None else b"" for u, m in zip(distinct, merges)], np.int32)
+
+        at, of_word = _stretches(place_ends, word)
+        cut_anew = ~known[word]
+        cut_anew[of_word[self._skipped(keys[of_word] ^ places[at])]] = True
+        changed = np.flatnonzero(cut_anew)
+        short = np.fromiter((len(units[i]) <= _CACHED_LENGTH for i in changed.tolist()), bool, len(changed))
+        odd, (own, own_ends), _ = self._cut([units[i] for i in changed[short].tolist()], keys[changed[short]])
+        single = np.concatenate([changed[~short], changed[short][odd]])
+        cut, cut_ends = _joined([array("i", self._segment(units[i], int(keys[i]))).tobytes() for i in single.tolist()], np.int32)
+
+        source = word.copy()
+        source[changed[short]] = len(distinct) + np.arange(len(own_ends))
+        source[single] = len(distinct) + len(own_ends) + np.arange(len(single))
+        all_ends = np.concatenate([ends, own_ends + len(ids), cut_ends + len(ids) + len(own)])
+        at, of_word = _stretches(all_ends, source)
+        return np.concatenate([ids, own, cut])[at], np.cumsum(np.bincount(of_word, minlength=len(units)))
 
     def _skipped(self, place: np.ndarray) -> np.ndarray:
         place = place * np.uint64(0x9E3779B97F4A7C15)
         return (place ^ place >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32) < self.skipped_below
 
-    def _cut(self, new: list[str], keys: np.ndarray | None = None) -> list[tuple[bytes | None, bytes]]:
-        """Packed ids and merge places of short words; no ids for a word with characters that aren't pieces."""
+    def _cut(self, new: list[str], keys: np.ndarray | None = None) -> tuple[np.ndarray, tuple, tuple]:
+        """Which short words have characters that aren't pieces; ids and merge places of all words, each with their ends."""
         if not new:
-            return []
+            none = np.empty(0, np.int64)
+            return none.astype(bool), (none.astype(np.int32), none), (none.astype(np.uint64), none)
         size = np.array([len(u) for u in new])
         first = np.concatenate([[0], np.cumsum(size)])
         piece = self.pieces.of_char[np.frombuffer("".join(new).encode("utf-32-le"), np.uint32)]
@@ -141,14 +179,11 @@ class Segmenter(dict):
             changed = np.concatenate([chosen, chosen[chosen > 0] - 1])
             rank[changed], merged[changed] = waiting(changed)
 
-        def by_word(parts: list[tuple[np.ndarray, np.ndarray]], kind: type) -> list[bytes]:
+        def by_word(parts: list[tuple[np.ndarray, np.ndarray]], kind: type) -> tuple[np.ndarray, np.ndarray]:
             word, values = (np.concatenate(x) for x in zip(*parts))
-            packed = values[np.argsort(word, kind="stable")].astype(kind).tobytes()
-            ends = (np.cumsum(np.bincount(word, minlength=len(new))) * np.dtype(kind).itemsize).tolist()
-            return [packed[a:b] for a, b in zip([0, *ends], ends)]
+            return values[np.argsort(word, kind="stable")].astype(kind), np.cumsum(np.bincount(word, minlength=len(new)))
 
-        return [(None if o else ids, places) for o, ids, places in zip(
-            odd.tolist(), by_word(done, np.int32), by_word(made, np.uint64))]
+        return odd, by_word(done, np.int32), by_word(made, np.uint64)
 
     def _segment(self, unit: str, key: int | None = None) -> list[int]:
         """Ids of one word of any length; without a key no merge is skipped."""
@@ -226,16 +261,16 @@ class PieceCodec:
             self._segmenters[dropout, seed] = Segmenter(self, dropout, seed)
         segmenter = self._segmenters[dropout, seed]
         units = [_UNITS.findall(" " + text) if text else [] for text in texts]
-        segmenter.learn(set().union(*units))
         if not dropout:
+            segmenter.learn(list(set().union(*units)))
             return [np.frombuffer(b"".join(map(segmenter.__getitem__, own)), np.int32) for own in units]
         keys = [np.empty(0, np.uint64)]
         start = mix(np.array([seed & _MASK], np.uint64))
         for doc_id, own in zip(doc_ids or [0] * len(texts), units):
             document = mix(start + np.uint64((doc_id or 0) & _MASK))
             keys.append(mix(document + np.arange(len(own), dtype=np.uint64)))
-        cut = iter(segmenter.with_dropout([u for own in units for u in own], np.concatenate(keys)))
-        return [np.frombuffer(b"".join(islice(cut, len(own))), np.int32) for own in units]
+        ids, ends = segmenter.with_dropout([u for own in units for u in own], np.concatenate(keys))
+        return np.split(ids, np.concatenate([[0], ends])[np.cumsum(list(map(len, units)))[:-1]])
 
     def forget(self) -> None:
         """Drop the remembered words; called at the end of a task."""

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -173,7 +174,7 @@ def test_pieces_match_the_model_and_decode():
     assert all(codec.encode(t).tolist() == own.encode(t) for t in texts if "▁" not in t)
     assert all(codec.decode(codec.encode(t, 0.3, seed)) == t for t in texts for seed in (1, 2))
     assert any(codec.encode(t, 0.3, 1).tolist() != codec.encode(t, 0.3, 2).tolist() for t in texts)
-    words = {f" {w}" for t in texts for w in t.split()}
+    words = list({f" {w}" for t in texts for w in t.split()})
     segmenter = Segmenter(codec, 0.3, 4)
     segmenter.learn(words)
     assert segmenter and all(ids == np.array(segmenter._segment(w), np.int32).tobytes() for w, ids in segmenter.items())
@@ -184,8 +185,8 @@ def test_dropout_cuts_a_word_anew_wherever_it_stands():
     words = [f" {w}" for _, t in _documents() for w in (t or "").split()] + [" the"] * 400
     keys = np.random.default_rng(1).integers(0, 1 << 63, len(words), dtype=np.uint64)
     segmenter = Segmenter(codec, 0.3, 4)
-    segmenter.learn(set(words))
-    got = segmenter.with_dropout(words, keys)
+    ids, ends = segmenter.with_dropout(words, keys)
+    got = [x.astype(np.int32).tobytes() for x in np.split(ids, ends[:-1])]
     assert got == [np.array(segmenter._segment(w, int(k)), np.int32).tobytes() for w, k in zip(words, keys)]
     assert len(set(got[-400:])) > 1
     text = "information " * 300
@@ -303,3 +304,24 @@ def test_suffixes_count_over_all_urls_without_the_own_host(spark):
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     verdicts = {r.page_id: r.verdict for r in judge_urls(table, [], max_rows=60).collect()}
     assert np.mean([(v == "block") == (k % 2 == 0) for k, v in verdicts.items()]) > 0.95
+
+
+def test_repeated_lines_inside_the_main_text_stay():
+    page = ("<html><body><nav>Menu</nav><div class='page'><%s><h2>Summary</h2><p>Intro.</p><p>Report %d tells of something long.</p>"
+            "<p class='share-price'>Price %d</p><h3 id='related-work'>Related work</h3><p>See also %d.</p></%s>"
+            "<div class='share-buttons'>Share %d</div></div></body></html>")
+    for tag in ("article", "div"):
+        pages = [page % (tag, i, i, i, tag, i) for i in range(6)]
+        wrapper = induce_wrapper(pages)
+        want = "Summary\nIntro.\nReport 3 tells of something long.\nPrice 3\nRelated work\nSee also 3."
+        assert extract(pages[3], wrapper) == want
+
+
+def test_deep_and_long_pages_stay_readable():
+    deep = "<div>" * 3000 + "<p>one <b>two</b></p><nav>menu</nav><p>three</p>" + "</div>" * 3000
+    assert extract(deep, "") == extract(deep, induce_wrapper([deep, deep.replace("one", "1")])) == "one two\nthree"
+    lists = ["<ul>" + "".join(f"<li>item {k} {i}</li>" for i in range(1500)) + "</ul>" for k in range(3)]
+    start = time.process_time()
+    wrapper = induce_wrapper(lists)
+    assert time.process_time() - start < 5
+    assert extract(lists[0], wrapper).count("\n") == 1499
