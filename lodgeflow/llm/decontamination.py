@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.shingles import with_shingles, words
+from lodgeflow.session import work_dir
+
+#: Words in a shingle.
+WIDTH = 5
 
 
 def _shingled(table: DataFrame, key: str, width: int) -> DataFrame:
@@ -34,7 +38,7 @@ def _short_items(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     return found.distinct().select("doc_id", "item_id", F.lit(1).alias("item_shingles"), F.lit(1.0).alias("containment"))
 
 
-def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def contained_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, percent: int = 80) -> DataFrame:
     """Pairs of a document and an item of which it holds at least `percent` hundredths.
 
     `docs` has `doc_id` and `text`, `items` has `item_id` and `text`; other
@@ -43,6 +47,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     texts without words match nothing. An item with fewer than `width` words is
     one shingle of its own length and matches every document that holds it.
     """
+    work_dir(docs.sparkSession)
     sets = (_shingled(items.where(F.size(words(F.col("text"))) >= width), "item_id", width)
             .withColumn("item_shingles", F.size("shingles"))
             .withColumn("size_class", F.floor(F.log2("item_shingles"))))
@@ -51,7 +56,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     sketch = sets.select("item_id", F.explode_outer(F.slice(F.array_sort("shingles"), F.lit(1), spare.cast("int") + 1))
                          .alias("shingle"))
     candidates = (_shingled(docs, "doc_id", width).select("doc_id", F.explode_outer("shingles").alias("shingle"))
-                  .join(sketch, "shingle").select("doc_id", "item_id").distinct())
+                  .join(sketch, "shingle").select("doc_id", "item_id").distinct().checkpoint())
 
     suspects = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     held = _shingled(suspects, "doc_id", width).select("doc_id", F.explode_outer("shingles").alias("shingle"))

@@ -31,6 +31,7 @@ from lodgeflow.session import work_dir
 
 CHUNK_DOCS, CHUNK_SHINGLES = 2048, 1_000_000
 LEAF = 32
+LEAST_PERCENT = 63
 
 
 def least_overlap(a, b, percent: int):
@@ -154,7 +155,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     of all its words) and `component_id`, the smallest id reachable by links.
     A null text, or one without words, has no runs and is its own component.
     Repeated rows are linked like any equal texts. An empty table gives no rows.
+    Below 63 hundredths, two linked texts may share too few probe hashes to meet,
+    so a smaller `percent` is refused.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be between {LEAST_PERCENT} and 100")
     work_dir(docs.sparkSession)
     described = _sets(docs, width, percent)
     # Probes are large: they are made once more rather than stored.

@@ -137,8 +137,12 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 800) -> LanguageCode
     The trigram profiles of the sample are made in tasks; only they reach the
     driver. Returns None when no text has a language.
     """
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    # Only a few times the wanted rows of each language, those with the smallest hashes, are put in order.
+    share = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    sample = (labelled.join(F.broadcast(sizes), "lang").where(share * F.col("rows") <= 4 * rows_per_language)
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
               .select("doc_id", F.col("lang").alias("known")))
 
@@ -149,7 +153,8 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 800) -> LanguageCode
                                               pc.binary_length(block.column("text")).cast(pa.int64())],
                                              ["known", "profile", "size"])
 
-    found = (docs.select("doc_id", "text").join(sample, "doc_id").select("known", "text")
+    # The sample's size doesn't grow with the corpus, so it goes to the texts and none of them is shuffled.
+    found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("known", "text")
              .mapInArrow(profiles, "known string, profile binary, size long").toArrow())
     if not found.num_rows:
         return None

@@ -120,14 +120,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> Fac
             index, value, start = features(block.column("text").to_pylist())
             ends = pa.array([*start, len(index)], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [block.column("label"), pa.ListArray.from_arrays(ends, pa.array(index.astype(np.int32))),
-                 pa.ListArray.from_arrays(ends, pa.array(value))], ["label", "index", "value"])
+                [block.column("doc_id"), block.column("label"), pa.ListArray.from_arrays(ends, pa.array(index.astype(np.int32))),
+                 pa.ListArray.from_arrays(ends, pa.array(value))], ["doc_id", "label", "index", "value"])
 
     found = (docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "label", "text")
-             .mapInArrow(vectors, "label int, index array<int>, value array<float>").toArrow())
+             .mapInArrow(vectors, "doc_id long, label int, index array<int>, value array<float>").toArrow())
     if not found.num_rows:
         return FactorisationMachine(0.0, np.zeros(BUCKETS + BINS * MEASURES, np.float32),
                                     np.zeros((BUCKETS + BINS * MEASURES, 1), np.float32))
+    found = found.sort_by("doc_id")  # fitting takes the rows in turn, and partitions must not change the result
     rows = [(i.values.to_numpy(), v.values.to_numpy()) for i, v in zip(found.column("index"), found.column("value"))]
     return FactorisationMachine.fit(rows, found.column("label").to_numpy())
 
