@@ -180,3 +180,24 @@ def snapshot_changes(history: DataFrame) -> DataFrame:
     units_after = F.coalesce(F.col("a.units_after"), F.lit(0)).cast("bigint")
     return both.select(*out, units_before.alias("units_before"), units_after.alias("units_after"),
                        (units_after - units_before).alias("change"))
+
+
+STATE_COLUMNS = tuple(c for c in SNAPSHOT_COLUMNS if c not in ("RunCount", "CreationDate"))
+
+
+def snapshot_periods(history: DataFrame) -> DataFrame:
+    """The snapshot history as periods of unchanged availability, each state stored once.
+
+    A state is a snapshot row without its run number and scrape time. Its period
+    is a longest stretch of consecutive days whose snapshots hold it equally
+    often (`copies`). Days without it, or with another number of copies, end it.
+    """
+    daily = history.groupBy(*STATE_COLUMNS, "snapshot_date").agg(F.count(F.lit(1)).alias("copies"))
+    # Days in a row less their place in order give the same number; a state has one row a day.
+    order = Window.partitionBy(*STATE_COLUMNS, "copies").orderBy("snapshot_date")
+    return (
+        daily.withColumn("_period", F.unix_date("snapshot_date") - F.row_number().over(order))
+        .groupBy(*STATE_COLUMNS, "copies", "_period")
+        .agg(F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"))
+        .select(*STATE_COLUMNS, "first_day", "last_day", "copies")
+    )

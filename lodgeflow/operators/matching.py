@@ -62,7 +62,7 @@ def stay_nights(open_orders: DataFrame) -> DataFrame:
     )
 
 
-def _bed_sums(null_flag: bool = True):
+def bed_sums(null_flag: bool = True):
     """One sum per bed flag plus the sum over all rows; a null flag counts as `null_flag`."""
     sums = [
         F.sum(F.when(F.coalesce(F.col(flag), F.lit(null_flag)), F.col("AvailableCount"))).alias(flag)
@@ -83,7 +83,7 @@ def available_by_night(snapshot: DataFrame, null_flag: bool = True) -> DataFrame
         coerce_bed_flags(snapshot, null_flag)
         .filter(F.col("ResortId").isNotNull() & F.col("PropertyTypeId").isNotNull())
         .groupBy(*MATCH_KEYS)
-        .agg(*_bed_sums(null_flag))
+        .agg(*bed_sums(null_flag))
     )
 
 
@@ -102,7 +102,7 @@ def latest_available_by_night(inventory: DataFrame, as_of, null_flag: bool = Tru
     per_run = (
         live.filter(F.col("PropertyTypeId").isNotNull())
         .groupBy("ResortId", "RunCount", "PropertyTypeId", "Date")
-        .agg(*_bed_sums(null_flag))
+        .agg(*bed_sums(null_flag))
     )
     cond = (per_run["ResortId"] == latest_run["ResortId"]) & (per_run["RunCount"] == latest_run["_latest_run"])
     return per_run.join(latest_run, cond, "left_semi").drop("RunCount")

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, reports
+from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, reports, stays
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
 from lodgeflow.sources.tables import Tables
 
@@ -114,6 +114,10 @@ def snapshot_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     return inventory.snapshot_history(Tables(spark, root).inventory)
 
 
+def snapshot_periods(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.snapshot_periods(inventory.snapshot_history(Tables(spark, root).inventory))
+
+
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     return inventory.snapshot_changes(inventory.snapshot_history(Tables(spark, root).inventory))
 
@@ -269,6 +273,17 @@ def order_fill_options(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     return fulfilment.order_fill_options(_nightly(t, as_of), offers.offer_rows(_parsed(t), _now()))
 
 
+def nearest_fill_dates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.nearest_fill_dates(_open_orders(t), matching.latest_available_by_night(t.inventory, as_of), as_of)
+
+
+def availability_at_request(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.availability_at_request(
+        _open_orders(t), t.inventory, matching.latest_available_by_night(t.inventory, as_of))
+
+
 # Offer replies.
 
 def response_quality(spark: SparkSession, root: str) -> DataFrame:

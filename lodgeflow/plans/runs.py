@@ -211,6 +211,14 @@ def snapshot_history_backfill_run(spark: SparkSession, tables_root: str,
     return written.select(*history.columns)
 
 
+def snapshot_periods_run(spark: SparkSession, tables_root: str, output_root: str | None = None) -> DataFrame:
+    """Write the snapshot history as periods of unchanged availability, in place of the last ones."""
+    out = output_root or default_output(spark, "snapshot_periods", tables_root)
+    history = inventory.snapshot_history(Tables(spark, tables_root).inventory)
+    sinks.write_table(inventory.snapshot_periods(history), out)
+    return spark.read.parquet(out)
+
+
 def order_fill_plan_run(spark: SparkSession, tables_root: str, as_of=DEFAULT_AS_OF,
                         output_root: str | None = None) -> DataFrame:
     """Decide which open requests can be filled together, and write the plan in place of the same day's."""
