@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -295,6 +295,32 @@ def offer_summary(offers: DataFrame) -> DataFrame:
     )
 
 
+OFFER_KEYS = ("product_id", "offering_name", "unit_type", "unit_name")
+
+
+def current_offers(parsed: DataFrame, offers: DataFrame) -> DataFrame:
+    """What the last answer for each stay offers, and how points and units changed since the answer before it.
+
+    An answer is a usable document or one without offers; failed fetches change
+    nothing. `offers` is the output of `offer_rows`. Only the two newest answers
+    of a stay count, by fetch time as text and then file name.
+    """
+    stay = ["resort_id", "check_in", "check_out"]
+    answers = parsed.filter(F.col("verdict").isin(USABLE, NO_OFFERS)).select("file_name", *_request_fields())
+    newest = Window.partitionBy(*stay).orderBy(F.desc("fetch_timestamp"), F.desc("file_name"))
+    whole = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    answers = answers.select(
+        "file_name", F.row_number().over(newest).alias("place"), F.first("fetch_timestamp").over(whole).alias("fetched_now"),
+        F.nth_value("fetch_timestamp", 2).over(whole).alias("fetched_before")).filter("place <= 2")
+    now, before = F.col("place") == 1, F.col("place") == 2
+    return offers.join(answers, "file_name").groupBy(*stay, *OFFER_KEYS, "fetched_now", "fetched_before").agg(
+        F.min(F.when(now, F.col("current_points"))).alias("points_now"),
+        F.max(F.when(now, F.col("available_count"))).alias("units_now"),
+        F.min(F.when(before, F.col("current_points"))).alias("points_before"),
+        F.max(F.when(before, F.col("available_count"))).alias("units_before"),
+    ).select(*stay, *OFFER_KEYS, "points_now", "units_now", "points_before", "units_before", "fetched_now", "fetched_before")
+
+
 def top_stays(summary: DataFrame, k: int = 5) -> DataFrame:
     """The `k` stays with the most available units; ties to the smaller stay key."""
     return (

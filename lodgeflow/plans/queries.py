@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, reports, stays
+from lodgeflow.operators import alerts, fulfilment, inventory, matching, names, offers, orders, planning, reports, stays
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
 from lodgeflow.sources.tables import Tables
 
@@ -273,6 +273,17 @@ def order_fill_options(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     return fulfilment.order_fill_options(_nightly(t, as_of), offers.offer_rows(_parsed(t), _now()))
 
 
+def order_fill_maximum(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return fulfilment.order_fill_maximum(_open_orders(t), matching.latest_available_by_night(t.inventory, as_of))
+
+
+def order_outcomes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.order_outcomes(t.stay_orders, t.listings, t.resorts, t.code_names, _open_orders(t),
+                                matching.latest_available_by_night(t.inventory, as_of))
+
+
 def nearest_fill_dates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return stays.nearest_fill_dates(_open_orders(t), matching.latest_available_by_night(t.inventory, as_of), as_of)
@@ -302,6 +313,11 @@ def offer_summary(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     return offers.offer_summary(offers.offer_rows(_parsed(Tables(spark, root)), run_ts or _now()))
 
 
+def current_offers(spark: SparkSession, root: str) -> DataFrame:
+    parsed = _parsed(Tables(spark, root))
+    return offers.current_offers(parsed, offers.offer_rows(parsed, _now()))
+
+
 def top_stays(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     return offers.top_stays(offer_summary(spark, root, run_ts))
 
@@ -349,3 +365,7 @@ def successful_fetch_preview(spark: SparkSession, root: str) -> DataFrame:
 def demand_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return planning.demand_coverage(t.demand_orders, _mapping(t), _parsed(t))
+
+
+def mapping_suggestions(spark: SparkSession, root: str, min_similarity: float = 0.6) -> DataFrame:
+    return names.mapping_suggestions(request_rejects(spark, root), offer_details(spark, root), min_similarity)
