@@ -90,22 +90,19 @@ def available_by_night(snapshot: DataFrame, null_flag: bool = True) -> DataFrame
 def latest_available_by_night(inventory: DataFrame, as_of, null_flag: bool = True) -> DataFrame:
     """`available_by_night` of the latest snapshot, computed straight from the inventory.
 
-    The live rows of the day are first aggregated per (resort, run, property
-    type, night), which is partially aggregated before its shuffle; only
-    those small groups are then semi-joined to each resort's highest run.
-    Raw inventory rows are never shuffled, and a resort holding a large share
-    of the rows is spread over its nights instead of landing in one task.
+    The live rows of the day are first summed per (resort, run, property type,
+    night), which is partially aggregated before its shuffle. Each resort's
+    highest run is then picked from those few sums, so the inventory is read
+    once, its raw rows are never shuffled, and what meets in one task for a
+    resort is bounded by its nights and runs of a day.
     The result equals `available_by_night(latest_snapshot(inventory, as_of))`.
     """
-    live = live_rows_of_day(inventory, as_of)
-    latest_run = live.groupBy("ResortId").agg(F.max("RunCount").alias("_latest_run"))
-    per_run = (
-        live.filter(F.col("PropertyTypeId").isNotNull())
-        .groupBy("ResortId", "RunCount", "PropertyTypeId", "Date")
-        .agg(*bed_sums(null_flag))
-    )
-    cond = (per_run["ResortId"] == latest_run["ResortId"]) & (per_run["RunCount"] == latest_run["_latest_run"])
-    return per_run.join(latest_run, cond, "left_semi").drop("RunCount")
+    per_run = live_rows_of_day(inventory, as_of).groupBy("ResortId", "RunCount", "PropertyTypeId", "Date").agg(
+        *bed_sums(null_flag))
+    latest = F.max("RunCount").over(Window.partitionBy("ResortId"))
+    return (per_run.withColumn("_latest_run", latest)
+            .filter((F.col("RunCount") == F.col("_latest_run")) & F.col("ResortId").isNotNull() & F.col("PropertyTypeId").isNotNull())
+            .drop("RunCount", "_latest_run"))
 
 
 def nightly_availability(open_orders: DataFrame, snapshot: DataFrame, null_flag: bool = True) -> DataFrame:
@@ -119,7 +116,7 @@ def nightly_availability(open_orders: DataFrame, snapshot: DataFrame, null_flag:
 
 def match_nights(open_orders: DataFrame, by_night: DataFrame) -> DataFrame:
     """Nightly match of the requests against per-night sums (see `available_by_night`)."""
-    return match_nights_with_details(open_orders, by_night).select(*NIGHTLY_COLUMNS)
+    return match_nights_with_details(open_orders, by_night, details=())
 
 
 DETAIL_COLUMNS = ("RoomType", "PropertyType", "Vendor")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.columns import overall_status, percent, pyround, r2, risk_level
 from lodgeflow.operators.inventory import ordered_preview
+from lodgeflow.schemas import BED_FLAGS
 
 
 def _rows():
@@ -72,15 +73,29 @@ def resort_bedtype_summary(nightly: DataFrame) -> DataFrame:
     )
 
 
+def _resort_figures(nightly: DataFrame, *keys: str) -> DataFrame:
+    """Distinct requests and bed types, rows, total and mean of each resort.
+
+    Rows are summed for each request first, so that counting the requests needs
+    no copy of the rows; the few bed types are bits of a number, which roll up.
+    """
+    bits = F.lit(0)
+    for place, bed in enumerate(BED_FLAGS):
+        bits = F.when(F.col("BedType") == bed, 1 << place).otherwise(bits)
+    per_request = nightly.groupBy(*keys, "OrderId").agg(
+        _rows().alias("rows"), F.sum("AvailableCount").alias("total"), F.bit_or(bits).alias("beds"))
+    return per_request.groupBy(*keys).agg(
+        F.count("OrderId").alias("Unique_Orders"),
+        F.bit_count(F.bit_or("beds")).cast("bigint").alias("Unique_BedTypes"),
+        F.sum("rows").alias("rows"),
+        F.sum("total").alias("Total_Available"),
+    ).withColumn("Avg_Available", r2(F.col("Total_Available") / F.col("rows")))
+
+
 def resort_summary(nightly: DataFrame) -> DataFrame:
     """Per resort name over all nightly rows: distinct requests and bed types, rows, total, mean."""
-    return nightly.groupBy("Resort").agg(
-        F.countDistinct("OrderId").alias("Unique_Orders"),
-        F.countDistinct("BedType").alias("Unique_BedTypes"),
-        _rows().alias("Total_Date_Records"),
-        F.sum("AvailableCount").alias("Total_Available"),
-        r2(F.avg("AvailableCount")).alias("Avg_Available"),
-    )
+    return _resort_figures(nightly, "Resort").select(
+        "Resort", "Unique_Orders", "Unique_BedTypes", F.col("rows").alias("Total_Date_Records"), "Total_Available", "Avg_Available")
 
 
 def resort_summary_approx(nightly: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -104,13 +119,9 @@ def resort_summary_approx(nightly: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def resort_availability_analysis(nightly: DataFrame) -> DataFrame:
     """Per resort id and name: total and mean availability, rows, distinct requests and bed types."""
-    return nightly.groupBy("ResortId", "Resort").agg(
-        F.sum("AvailableCount").alias("Total_Available"),
-        r2(F.avg("AvailableCount")).alias("Avg_Available"),
-        _rows().alias("Total_Days"),
-        F.countDistinct("OrderId").alias("Unique_Orders"),
-        F.countDistinct("BedType").alias("Unique_BedTypes"),
-    )
+    return _resort_figures(nightly, "ResortId", "Resort").select(
+        "ResortId", "Resort", "Total_Available", "Avg_Available", F.col("rows").alias("Total_Days"), "Unique_Orders",
+        "Unique_BedTypes")
 
 
 def bed_type_analysis(nightly: DataFrame) -> DataFrame:
@@ -158,19 +169,20 @@ def bottleneck_success_rate(overall: DataFrame) -> DataFrame:
 
 
 def risk_distribution(overall: DataFrame) -> DataFrame:
-    """Rows and share per risk level.
+    """Rows and share per risk level, the most frequent first.
 
     The share's denominator is a window over the grouped result, which has
     at most four rows, so the single-partition window is harmless.
     """
     counts = overall.groupBy("Risk_Level").agg(_rows().alias("Count"))
     total = F.sum("Count").over(Window.partitionBy(F.lit(1)))
-    return counts.select("Risk_Level", "Count", percent(F.col("Count"), total).alias("Percentage"))
+    return counts.select("Risk_Level", "Count", percent(F.col("Count"), total).alias("Percentage")).orderBy(
+        F.desc("Count"), "Risk_Level")
 
 
 def critical_combinations(overall: DataFrame) -> DataFrame:
-    """Every combination whose bottleneck night had no unit."""
-    return overall.filter(F.col("Absolute_Min_Available") == 0).select(*DISPLAY_COLUMNS)
+    """Every combination whose bottleneck night had no unit, by resort and bed type."""
+    return overall.filter(F.col("Absolute_Min_Available") == 0).select(*DISPLAY_COLUMNS).orderBy("Resort", "BedType")
 
 
 def best_combinations(overall: DataFrame, k: int = 10) -> DataFrame:
@@ -209,11 +221,14 @@ def order_success_rate(per_order: DataFrame) -> DataFrame:
 
 
 def property_type_distribution(per_order: DataFrame) -> DataFrame:
-    return per_order.groupBy("PropertyType").agg(_rows().alias("Orders"))
+    """Rows per property type, the most frequent first."""
+    return per_order.groupBy("PropertyType").agg(_rows().alias("Orders")).orderBy(F.desc("Orders"), "PropertyType")
 
 
 def vendor_distribution(per_order: DataFrame) -> DataFrame:
-    return per_order.filter(F.col("Vendor").isNotNull()).groupBy("Vendor").agg(_rows().alias("Orders"))
+    """Rows per vendor, the most frequent first; rows without a vendor are left out."""
+    named = per_order.filter(F.col("Vendor").isNotNull())
+    return named.groupBy("Vendor").agg(_rows().alias("Orders")).orderBy(F.desc("Orders"), "Vendor")
 
 
 def resort_minimum_summary(per_order: DataFrame) -> DataFrame:

@@ -16,12 +16,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, replay, reports
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
+from lodgeflow.schemas import BED_FLAGS
 from lodgeflow.session import work_dir
 from lodgeflow.sources import sinks
-from lodgeflow.sources.tables import Tables, response_source
+from lodgeflow.sources.tables import Tables, csv_source, response_source
 
 
 def _now() -> dt.datetime:
@@ -279,3 +281,44 @@ def reply_archive_run(spark: SparkSession, tables_root: str, output_root: str |
     unparsable = parsed.filter(~parsed["parses"]).select("file_name", "body")
     sinks.response_archive_sink(lines, unparsable, out)
     return lines
+
+
+def _columns(df: DataFrame, *names: str) -> StructType:
+    return StructType([df.schema[name] for name in names])
+
+
+def file_matching_run(spark: SparkSession, tables_root: str, as_of=DEFAULT_AS_OF, output_root: str | None = None,
+                      orders_files=None, inventory_files=None, nightly_files=None, per_order_files=None) -> DataFrame:
+    """The matching from CSV files to alert rows, for users who keep files instead of tables.
+
+    Each step reads only the files of the one before: orders and inventory give
+    the nightly file, nightly and orders the per-order file, and that one the
+    alert rows. Files of your own can take the place of any of them, as a path or
+    a list of paths; what comes before is then left out. Without any, orders and
+    inventory are first written from the tables.
+    """
+    out = output_root or default_output(spark, "file_matching", tables_root, as_date(as_of).isoformat())
+    t = Tables(spark, tables_root)
+    extract = orders.open_order_extract(t.stay_orders, t.listings, t.resorts, t.code_names, t.order_bookings)
+    snapshot = inventory.latest_snapshot(t.inventory, as_of)
+    nightly = matching.nightly_availability(extract, snapshot)
+    per_order = matching.minimum_availability_per_order(nightly, extract)
+
+    def handed_over(name: str, rows: DataFrame) -> str:
+        sinks.csv_handover_sink(rows, f"{out}/{name}")
+        return f"{out}/{name}"
+
+    if per_order_files is None:
+        orders_files = orders_files or handed_over("orders", extract)
+        if nightly_files is None:
+            wanted = _columns(extract, "OrderId", "ResortId", "Resort", "Arrival", "Departure", "PropertyTypeId", "RoomTypeId",
+                              *BED_FLAGS, "Status")
+            units = _columns(snapshot, "ResortId", "PropertyTypeId", *BED_FLAGS, "Date", "AvailableCount")
+            nightly_files = handed_over("nightly", matching.nightly_availability(
+                csv_source(spark, orders_files, wanted),
+                csv_source(spark, inventory_files or handed_over("inventory", snapshot), units)))
+        nights = _columns(nightly, "OrderId", "Resort", "BedType", "Arrival", "Departure", "AvailableCount")
+        details = _columns(extract, "OrderId", "RoomType", "PropertyType", "Vendor")
+        per_order_files = handed_over("per_order", matching.minimum_availability_per_order(
+            csv_source(spark, nightly_files, nights), csv_source(spark, orders_files, details)))
+    return alerts.alert_candidates(csv_source(spark, per_order_files, per_order.schema))

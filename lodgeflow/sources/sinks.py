@@ -40,6 +40,17 @@ def csv_report_sink(df: DataFrame, path: str, order_by=None) -> None:
     )
 
 
+def csv_handover_sink(df: DataFrame, path: str) -> None:
+    """Overwrite headered CSV files that `csv_source` reads back unchanged; null and empty text are an empty field."""
+    texts = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    (
+        texts.write.mode("overwrite")
+        .options(header=True, escape='"', nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False,
+                 ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
+
+
 def timestamped_extract(df: DataFrame, root: str, name: str, run_ts) -> str:
     """Write `df` as CSV under `<root>/<name>_<yyyyMMdd_HHmmss>` and return the path."""
     path = f"{root.rstrip('/')}/{name}_{_stamp(run_ts)}"

@@ -7,9 +7,11 @@ filters into Parquet, and a changed upstream type fails loudly.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lodgeflow import schemas
 
@@ -60,15 +62,25 @@ def jdbc_source(spark: SparkSession, url: str, table: str, schema=None, partitio
     return df
 
 
-def csv_source(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read headered CSV files with a declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+def csv_source(spark: SparkSession, paths, schema) -> DataFrame:
+    """Read headered CSV files or folders of them; columns are found by name and further ones are ignored.
+
+    `paths` is one path or a list, whose rows are put together. An empty field
+    is null; any other text is kept as written, line breaks and outer spaces
+    included. A file without one of the columns raises an error, and so does a
+    folder whose files order their columns differently: give such files one by one.
+    """
+    reader = {"header": True, "escape": '"', "multiLine": True, "nullValue": "", "enforceSchema": False}
+    parts = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        columns = spark.read.options(**reader).csv(path).columns
+        missing = [f.name for f in schema.fields if f.name not in columns]
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        texts = StructType([StructField(c, StringType()) for c in columns])
+        rows = spark.read.schema(texts).options(**reader).csv(path)
+        parts.append(rows.select([F.nullif(F.col(f"`{f.name}`"), F.lit("")).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def response_source(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
