@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgeflow.operators import alerts, fulfilment, inventory, matching, offers, orders, planning, replay, reports
+from lodgeflow.operators import alerts, forecast, fulfilment, inventory, matching, offers, orders, planning, replay, reports
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date
 from lodgeflow.schemas import BED_FLAGS
 from lodgeflow.session import work_dir
@@ -221,6 +221,16 @@ def snapshot_periods_run(spark: SparkSession, tables_root: str, output_root: str
     return spark.read.parquet(out)
 
 
+def sellout_forecast_run(spark: SparkSession, tables_root: str, as_of=DEFAULT_AS_OF, output_root: str | None = None) -> DataFrame:
+    """Write the sell-out forecast for `as_of` and the day after, and how far the one for `as_of` was off."""
+    out = output_root or default_output(spark, "sellout_forecast", tables_root, as_date(as_of).isoformat())
+    history = inventory.snapshot_history(Tables(spark, tables_root).inventory)
+    sinks.write_table(forecast.sellout_forecast(history, as_of), f"{out}/forecast")
+    written = spark.read.parquet(f"{out}/forecast")
+    sinks.write_table(forecast.forecast_error(written, history, as_of), f"{out}/error")
+    return written
+
+
 def order_fill_plan_run(spark: SparkSession, tables_root: str, as_of=DEFAULT_AS_OF,
                         output_root: str | None = None) -> DataFrame:
     """Decide which open requests can be filled together, and write the plan in place of the same day's."""
