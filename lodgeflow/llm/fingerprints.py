@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.shingles import with_shingles
+from lodgeflow.session import work_dir
 
 #: One in so many shingles is kept.
 SCALE = 8
 _HASH_RANGE = 1 << 48
-#: Neighbouring ids that share a task, and neighbouring groups of ids whose borders are linked together.
-GROUP_IDS, GROUPS = 1024, 65536
+#: Neighbouring ids that share a task.
+GROUP_IDS = 1024
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -53,28 +54,31 @@ def with_compared_sets(rows: DataFrame, sketches: dict[str, str], width: int = 5
     """Replace the sketches of a row's texts by sets that can be compared; `sketches` maps text to sketch columns.
 
     These are the sketches themselves if each has a hash below the threshold or
-    no words at all, and else all shingles of the row's texts.
+    no words at all, and else all shingles of the row's texts. The new column
+    `compared_whole` tells which: it is true for all shingles.
     """
     short = F.lit(False)
     for sketch in sketches.values():
         short |= F.coalesce(F.get(sketch, F.lit(0)) >= _HASH_RANGE // scale, F.lit(False))
-    rows = rows.withColumn("_short", short)
+    rows = rows.withColumn("compared_whole", short)
     for text, sketch in sketches.items():
-        rows = (with_shingles(rows.withColumn("_text", F.when(F.col("_short"), F.col(text))), "_text", "_all", width)
-                .withColumn(sketch, F.when(F.col("_short"), F.col("_all")).otherwise(F.col(sketch))))
-    return rows.drop("_short", "_text", "_all")
+        rows = (with_shingles(rows.withColumn("_text", F.when(F.col("compared_whole"), F.col(text))), "_text", "_all", width)
+                .withColumn(sketch, F.when(F.col("compared_whole"), F.col("_all")).otherwise(F.col(sketch))))
+    return rows.drop("_text", "_all")
 
 
 def _lower_neighbours(groups: DataFrame) -> DataFrame:
     """For every group of ids, the largest id below it; for the lowest group, the largest of all."""
-    wide = groups.withColumn("wide", F.floor(F.col("bucket") / GROUPS))
-    tops = wide.groupBy("wide").agg(F.max("high").alias("top"))
-    below = tops.select("wide", F.coalesce(
-        F.lag("top").over(Window.orderBy("wide")),
-        F.max("top").over(Window.orderBy("wide").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    # Ranges of groups hold about the same number each, however far apart the ids are.
+    placed = (groups.repartitionByRange("bucket").select("bucket", "high", F.spark_partition_id().alias("range"))
+              .checkpoint())
+    tops = placed.groupBy("range").agg(F.max("high").alias("top"))
+    below = tops.select("range", F.coalesce(
+        F.lag("top").over(Window.orderBy("range")),
+        F.max("top").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     ).alias("below"))
-    return wide.join(below, "wide").select("bucket", F.coalesce(
-        F.lag("high").over(Window.partitionBy("wide").orderBy("bucket")), F.col("below")).alias("next_id"))
+    return placed.join(below, "range").select("bucket", F.coalesce(
+        F.lag("high").over(Window.partitionBy("range").orderBy("bucket")), F.col("below")).alias("next_id"))
 
 
 def with_borders(texts: DataFrame) -> DataFrame:
@@ -105,9 +109,11 @@ def fingerprints_under_edit(docs: DataFrame, width: int = 5, scale: int = SCALE)
 
     Reads `doc_id` and `text` (null counts as empty). Returns `doc_id`,
     `n_chars`, `edited_sha256`, `fingerprint`, `edited_fingerprint`,
-    `near_edited` and `near_next`. Equal texts have equal fingerprints; texts
-    without words have an empty one.
+    `near_edited`, `near_next` and `compared_whole` (whether a text was too short
+    for its fingerprint, so that these two compare all shingles). Equal texts
+    have equal fingerprints; texts without words have an empty one.
     """
+    work_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = with_next_document(sketched(with_borders(texts), width, scale), ["text", "sketch"])
     size = F.char_length("text")
@@ -123,4 +129,4 @@ def fingerprints_under_edit(docs: DataFrame, width: int = 5, scale: int = SCALE)
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint",
         likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"), "compared_whole")
