@@ -2,13 +2,16 @@
 
 The key of a row is the hash of its text, then its id, so equal texts lie side
 by side. A sample that favours large rows gives the quantiles that cut the keys
-into many small ranges. Ranges that turn out overfull are cut again. Within a
+into many small ranges. Ranges that turn out overfull are cut again, and so are
+all ranges, by the first digits of the hash, where there are very many rows. Within a
 range, running sizes give every row its exact place in the whole, and the place
 decides its shard.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from lodgeflow.session import work_dir
 
 RANGES_PER_SHARD = 16
 SAMPLES_PER_RANGE = 20
+#: Rows that one task puts in order, about; copies of one text may be more.
+ROWS_PER_RANGE = 1_000_000
 #: A group of equal texts is cut only if it holds more than this share of a shard.
 WHOLE_GROUP = 0.01
 
@@ -40,20 +45,21 @@ def _range_of(cuts: list[str]) -> Column:
     return F.size(F.filter(F.lit(cuts).cast("array<string>"), lambda cut: cut <= F.col("key")))
 
 
-def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 16, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Give every row a shard from 0 to `shards` - 1, of nearly equal sizes in bytes, and a slot in it.
 
     Reads `doc_id` and `text`; other columns are ignored. Returns `doc_id`,
     `size` (UTF-8 bytes of the text, 0 if null, plus 1), `text_crc32`, `shard`
     and `slot` (from 0, without gaps). Equal texts share a shard unless
     together they would overfill it. An empty table gives no rows.
+    `rows_per_range` only changes how the work is dealt out, not the result.
     """
     work_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     key = F.concat(F.lpad(F.hex(F.xxhash64(text)), 16, "0"), F.lpad(F.hex("doc_id"), 16, "0"))
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"), key.alias("key")).checkpoint()
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     step = max(1.0, total / shards / RANGES_PER_SHARD)
 
     cuts = _splitters(rows, step)
@@ -66,6 +72,9 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
             break
         cuts = more
 
+    digits = math.ceil(math.log(max(1, count / rows_per_range), 16))
+    placed = placed.withColumn("range", F.struct("range", F.substring("key", 1, digits).alias("digits")))
+    ranges = placed.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.select("range", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"),
                            F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"))
