@@ -62,10 +62,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_word
     `rules` are (allow or block, host, path). A rule fits its host and all
     subdomains if the URL's path starts with its path; the longest one decides.
     Other URLs are blocked when the trees find a risk above one half. The trees
-    learn from at most `max_rows` URLs, chosen by a hash, which are labelled by
-    words in their host; the words themselves are no feature. How often other
-    hosts with the same suffix are blocked is counted over all URLs. If these URLs all
-    have one label, each URL keeps its own label. Null URLs count as empty.
+    learn from at most `max_rows` URLs, which are labelled by words in their host;
+    the words themselves are no feature. Up to half of them have each label, chosen
+    by a hash and weighted by how many they stand for, so rare blocked sites are
+    never missed. How often other hosts with the same suffix are blocked is counted
+    over all URLs. If all URLs have one label, they keep it. Null URLs count as empty.
     """
     parts = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     fits = []
@@ -77,14 +78,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_word
 
     label = F.col("host").rlike("|".join(blocked_words)).cast("double")
     described = lexical_features(parts).withColumn("label", label)
-    sample = described.orderBy(F.xxhash64("url"), "page_id").limit(max_rows)
+    sizes = parts.groupBy(label.alias("label")).count().collect()
     rates = suffix_rates(parts.select("host", F.substring_index("host", ".", -2).alias("suffix"), label.alias("label")))
 
     def assembled(rows: DataFrame) -> DataFrame:
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(rates, "host"))
 
-    if sample.select("label").distinct().count() == 2:
-        model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=11).fit(assembled(sample).select("features", "label"))
+    if len(sizes) == 2:
+        most = max_rows // 2
+        one, other = (
+            described.where(F.col("label") == size.label).orderBy(F.xxhash64("url"), "page_id").limit(most)
+            .withColumn("weight", F.lit(max(1.0, size["count"] / most))) for size in sizes)
+        learner = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=11, weightCol="weight")
+        model = learner.fit(assembled(one.union(other)).select("features", "label", "weight"))
         judged = model.transform(assembled(described)).withColumn("risk", vector_to_array("probability")[1])
     else:
         judged = described.withColumn("risk", F.col("label"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -18,10 +20,19 @@ from lodgeflow.llm.components import connected_components
 from lodgeflow.llm.decontamination import contained_items
 from lodgeflow.llm.fingerprints import containment, fingerprints_under_edit, sketched, with_compared_sets
 from lodgeflow.llm.jaccard_join import jaccard_components, linked_roots
-from lodgeflow.llm.language import fit_languages, keep_identified, predict_language
+from lodgeflow.llm.language import LanguageCodes, codewords, fit_languages, keep_identified, predict_language, trigram_profile
 from lodgeflow.llm.main_text import extract, induce_wrapper, main_texts
 from lodgeflow.llm.pieces import PieceCodec, Segmenter, decode_documents, encode_documents, read_model
-from lodgeflow.llm.quality import fit_quality, keep_quality, score_quality
+from lodgeflow.llm.quality import (
+    BINS,
+    BUCKETS,
+    MEASURES,
+    FactorisationMachine,
+    features,
+    fit_quality,
+    keep_quality,
+    score_quality,
+)
 from lodgeflow.llm.sharding import balanced_shards
 from lodgeflow.llm.token_files import count_tokens, read_blocks, write_token_files
 from lodgeflow.llm.url_filter import judge_urls, suffix_rates
@@ -127,18 +138,32 @@ def test_short_items_are_found_inside_longer_documents(spark):
         (0, 0), (0, 1), (0, 2), (0, 3), (0, 7), (1, 1), (2, 1), (3, 0), (3, 1)]
 
 
+def _word_runs(text, width=5):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
+
+
 def test_fingerprints_under_edit(spark, docs, empty):
     rows = [(i * 700, t) for i, t in _documents()]  # ids far apart, so that groups of ids have borders
     got = {r.doc_id: r for r in fingerprints_under_edit(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     rows.sort(reverse=True)
     prints = {}
+
+    def likeness(whole, texts, sketches):
+        sets = [_word_runs(t) if whole else {s[k:k + 12] for k in range(0, len(s), 12)} for t, s in zip(texts, sketches)]
+        return len(sets[0] & sets[1]) / len(sets[0] | sets[1]) if sets[0] | sets[1] else 1.0
+
     for k, (i, text) in enumerate(rows):
+        after = got[rows[(k + 1) % len(rows)][0]]
         text, following = text or "", rows[(k + 1) % len(rows)][1] or ""
         half = len(text) // 2
         edited = text[:len(text) - half] + following[:half]
         assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         assert prints.setdefault(text, got[i].fingerprint) == got[i].fingerprint
-        assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
+        whole = got[i].compared_whole
+        assert whole or all(int(p[:12] or "0", 16) < 1 << 45 for p in (got[i].fingerprint, got[i].edited_fingerprint))
+        assert got[i].near_edited == likeness(whole, (text, edited), (got[i].fingerprint, got[i].edited_fingerprint))
+        assert got[i].near_next == likeness(whole, (text, following), (got[i].fingerprint, after.fingerprint))
     assert fingerprints_under_edit(empty).count() == 0
     assert fingerprints_under_edit(docs.limit(1)).count() == 1
 
@@ -167,6 +192,13 @@ def test_shards_are_balanced_and_gapless(spark, tables_01, empty):
     assert balanced_shards(copies).groupBy("shard").count().agg(F.max("count") - F.min("count")).first()[0] <= 2
 
 
+def test_shard_rows_tell_size_and_checksum_however_the_work_is_dealt(docs):
+    rows = {r.doc_id: r for r in balanced_shards(docs, 3).collect()}
+    assert {i: (r["size"], r.text_crc32) for i, r in rows.items()} == {
+        i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in _documents()}
+    assert {r.doc_id: r for r in balanced_shards(docs, 3, rows_per_range=1).collect()} == rows
+
+
 def test_pieces_match_the_model_and_decode():
     model = read_model()
     codec, own = PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -211,6 +243,19 @@ def test_token_counts_over_block_borders(spark, docs, tmp_path, block_tokens):
     assert sorted((r.doc_id, r.n_tokens) for r in got) == [(i, len(codec.encode(t))) for i, t in _documents()]
 
 
+def test_codewords_are_decoded_by_the_smallest_summed_loss():
+    rng = np.random.default_rng(6)
+    code = codewords(7)
+    model = LanguageCodes(list("abcdefg"), code, rng.normal(0, 9, (4096, code.shape[1])), rng.normal(0, 1, code.shape[1]))
+    profiles = trigram_profile(["one two three", "Ein Text", "x", "中文 text"])
+    best, top, second = model.decode(profiles)
+    for row, profile in enumerate(profiles):
+        losses = [sum(math.log1p(math.exp(-bit * (profile @ model.weights[:, k] + model.bias[k]))) for k, bit in enumerate(word))
+                  for word in code]
+        shares = sorted((math.exp(-x) / sum(math.exp(-y) for y in losses) for x in losses), reverse=True)
+        assert best[row] == int(np.argmin(losses)) and np.allclose([top[row], second[row]], shares[:2])
+
+
 def test_languages_on_held_out_documents(spark, tables_01, docs, empty):
     table = queries.read(spark, tables_01, "documents")
     found = queries.document_languages(spark, tables_01).where("held_out").join(table, "doc_id")
@@ -234,6 +279,18 @@ def test_only_texts_in_a_learned_language_stay(spark, tables_01, docs):
         keep_identified(docs, None)
 
 
+def test_quality_scores_equal_the_sum_over_all_pairs_of_features():
+    rng = np.random.default_rng(8)
+    width = BUCKETS + BINS * MEASURES
+    model = FactorisationMachine(0.2, rng.normal(0, 1, width), rng.normal(0, 0.5, (width, 4)))
+    texts = ["Some words, some more words!", "", None, "one"]
+    index, value, start = features(texts)
+    for score, at in zip(model.score(index, value, start), np.split(np.arange(len(index)), start[1:])):
+        total = 0.2 + sum(model.linear[index[i]] * value[i] for i in at)
+        total += sum(model.factors[index[i]] @ model.factors[index[j]] * value[i] * value[j] for i in at for j in at if i < j)
+        assert abs(score - 1 / (1 + math.exp(-total))) < 1e-5
+
+
 def test_quality_on_held_out_documents(spark, tables_01, docs, empty):
     scored = queries.quality_scores(spark, tables_01).where("held_out").join(
         queries.read(spark, tables_01, "labels"), "doc_id").toPandas()
@@ -306,6 +363,14 @@ def test_suffixes_count_over_all_urls_without_the_own_host(spark):
     assert np.mean([(v == "block") == (k % 2 == 0) for k, v in verdicts.items()]) > 0.95
 
 
+def test_rare_blocked_sites_are_learned_from(spark):
+    urls = [f"http://garden{k}.site{k}.org/p" for k in range(1500)] + [f"http://casino-a-b-{k}.win/p?x={k}" for k in range(12)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(table, [], max_rows=40).collect()}
+    assert np.mean([(v == "block") == (k >= 1500) for k, v in verdicts.items()]) > 0.99
+    assert all(verdicts[k] == "block" for k in range(1500, 1512))
+
+
 def test_repeated_lines_inside_the_main_text_stay():
     page = ("<html><body><nav>Menu</nav><div class='page'><%s><h2>Summary</h2><p>Intro.</p><p>Report %d tells of something long.</p>"
             "<p class='share-price'>Price %d</p><h3 id='related-work'>Related work</h3><p>See also %d.</p></%s>"
