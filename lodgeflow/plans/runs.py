@@ -208,7 +208,9 @@ def snapshot_history_backfill_run(spark: SparkSession, tables_root: str,
     rows = Tables(spark, tables_root).inventory
     history = inventory.snapshot_history(rows)
     sinks.partitioned_history_sink(history, out, "snapshot_date")
-    days = rows.filter(~F.col("IsDeleted")).select(F.to_date("CreationDate").alias("snapshot_date")).distinct()
+    # The days that have a snapshot; a day whose live rows all lack a run number has none.
+    numbered = rows.filter(~F.col("IsDeleted") & F.col("ResortId").isNotNull() & F.col("RunCount").isNotNull())
+    days = numbered.select(F.to_date("CreationDate").alias("snapshot_date")).distinct()
     written = spark.read.schema(history.schema).parquet(out).join(days, "snapshot_date", "left_semi")
     return written.select(*history.columns)
 

@@ -74,6 +74,12 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if there is no such folder."""
+    fs, hpath = _fs(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme, the same from every working directory."""
     fs, hpath = _fs(spark, path)
@@ -105,9 +111,13 @@ def snapshot_sink(df: DataFrame, root: str, run_ts) -> bool:
 
 
 def partitioned_history_sink(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write one partition per value of `partition_col`, replacing only those partitions."""
+    """Write one partition per value of `partition_col`, replacing only those partitions.
+
+    Rows of one value are brought together first, so that not every task adds a
+    file to every partition; adaptive execution spreads a large value over tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

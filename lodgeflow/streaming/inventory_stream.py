@@ -18,10 +18,12 @@ from pyspark.sql.types import StructType
 from lodgeflow.operators.inventory import DEFAULT_AS_OF, as_date, live_rows_of_day
 from lodgeflow.plans.runs import default_output
 from lodgeflow.schemas import INVENTORY, SNAPSHOT_COLUMNS
-from lodgeflow.sources.sinks import path_exists, path_is_file
+from lodgeflow.sources.sinks import folder_names, path_is_file
 from lodgeflow.sources.tables import table_path
 
 ANY_AGE = "36500d"
+#: After so many batches, all rows that still count are written together, so that readers can skip older batches.
+MERGE_EVERY = 10
 STATE_COLUMNS = ("InventoryId", *SNAPSHOT_COLUMNS)
 
 
@@ -46,25 +48,54 @@ def _stream_source(spark: SparkSession, tables_root: str, max_files_per_trigger)
 
 
 def start_inventory_stream(spark: SparkSession, source: DataFrame, state_path: str, checkpoint: str,
-                           as_of=DEFAULT_AS_OF, available_now: bool = True):
-    """Start the upserting stream over `source`; returns the StreamingQuery."""
+                           as_of=DEFAULT_AS_OF, available_now: bool = True, merge_every: int = MERGE_EVERY):
+    """Start the upserting stream over `source`; returns the StreamingQuery.
+
+    Each batch has a folder of its own under `state_path`. Every `merge_every`
+    batches, the latest rows of all of them are also written beside it.
+    """
     day = as_date(as_of)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         live = live_rows_of_day(batch, day).select(*STATE_COLUMNS)
         merge_latest(live.limit(0), live).write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            rows = _read_state(spark, state_folders(spark, state_path, batch_id))
+            merge_latest(rows.limit(0), rows).write.mode("overwrite").parquet(f"{_merged(state_path)}/batch={batch_id}")
 
     writer = source.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _merged(state_path: str) -> str:
+    return f"{state_path.rstrip('/')}_merged"
+
+
+def _batches(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name.removeprefix("batch=")) for name in folder_names(spark, path) if name.startswith("batch="))
+
+
+def state_folders(spark: SparkSession, state_path: str, last_batch: int | None = None) -> list[str]:
+    """Folders that together hold the latest rows of all batches, or of those up to `last_batch`.
+
+    These are the last merged rows and the batches after them. Merged rows count
+    from the next batch on, as only then they are sure to be complete.
+    """
+    batches = [b for b in _batches(spark, state_path) if last_batch is None or b <= last_batch]
+    merged = [m for m in _batches(spark, _merged(state_path)) if batches and m < batches[-1]][-1:]
+    return [f"{_merged(state_path)}/batch={m}" for m in merged] + [
+        f"{state_path}/batch={b}" for b in batches if not merged or b > merged[0]]
+
+
+def _read_state(spark: SparkSession, folders: list[str]) -> DataFrame:
+    schema = StructType([INVENTORY[c] for c in STATE_COLUMNS])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_latest(spark: SparkSession, state_path: str) -> DataFrame:
     """Latest-run rows over everything the stream has written."""
-    schema = StructType([INVENTORY[c] for c in STATE_COLUMNS])
-    if not path_exists(spark, state_path):
-        return spark.createDataFrame([], schema).select(*SNAPSHOT_COLUMNS)
-    rows = spark.read.schema(schema).parquet(state_path).select(*STATE_COLUMNS)
+    rows = _read_state(spark, state_folders(spark, state_path))
     return merge_latest(rows.limit(0), rows).select(*SNAPSHOT_COLUMNS)
 
 

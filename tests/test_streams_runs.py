@@ -9,6 +9,8 @@ import random
 import tempfile
 from collections import Counter
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -34,7 +36,8 @@ def _split(src: str, dest_dir: str, parts: int, seed: int = 7):
     return paths
 
 
-def test_inventory_stream_with_late_rows_and_restart(spark, tables_01):
+@pytest.mark.parametrize("merge_every", [2, 10])
+def test_inventory_stream_with_late_rows_and_restart(spark, tables_01, merge_every):
     scratch = tempfile.mkdtemp(prefix="inv-stream-")
     staged = os.path.join(scratch, "staged")
     os.makedirs(staged)
@@ -45,7 +48,7 @@ def test_inventory_stream_with_late_rows_and_restart(spark, tables_01):
 
     def run():
         source = spark.readStream.schema(INVENTORY).option("maxFilesPerTrigger", "1").parquet(feed)
-        inventory_stream.start_inventory_stream(spark, source, state, ckpt).awaitTermination()
+        inventory_stream.start_inventory_stream(spark, source, state, ckpt, merge_every=merge_every).awaitTermination()
 
     for f in files[:3]:
         os.link(f, os.path.join(feed, os.path.basename(f)))
@@ -56,6 +59,8 @@ def test_inventory_stream_with_late_rows_and_restart(spark, tables_01):
     got = Counter(rows_of_spark(inventory_stream.read_latest(spark, state)))
     want = Counter(rows_of_spark(queries.latest_inventory_snapshot(spark, tables_01)))
     assert got == want
+    # Of six batches, readers take the first four merged and the last two as they are.
+    assert len(inventory_stream.state_folders(spark, state)) == (3 if merge_every == 2 else 6)
 
 
 def test_inventory_merge_is_idempotent(spark, tables_01):
@@ -147,6 +152,22 @@ def test_history_backfill_replaces_only_its_days(spark, tables_01):
         assert Counter(rows_of_spark(one.select(*want.columns))) == Counter(rows_of_spark(want))
 
 
+def test_history_leaves_out_days_whose_rows_lost_their_run_number(spark, tables_01):
+    root, out = tempfile.mkdtemp(prefix="inventory-"), tempfile.mkdtemp(prefix="history-")
+    table = pq.read_table(os.path.join(tables_01, "inventory.parquet"))
+    pq.write_table(table, os.path.join(root, "inventory.parquet"))
+    days = {r[0] for r in runs.snapshot_history_backfill_run(spark, root, output_root=out).select("snapshot_date").distinct().collect()}
+    for day in days:
+        assert len([f for f in os.listdir(f"{out}/snapshot_date={day}") if f.endswith(".parquet")]) == 1
+    lost = max(days)
+    rows = table.to_pandas(types_mapper=pd.ArrowDtype)
+    rows.loc[pd.to_datetime(rows.CreationDate).dt.date == lost, "RunCount"] = None
+    again = tempfile.mkdtemp(prefix="inventory-")
+    pq.write_table(pa.Table.from_pandas(rows, schema=table.schema, preserve_index=False), os.path.join(again, "inventory.parquet"))
+    kept = runs.snapshot_history_backfill_run(spark, again, output_root=out).select("snapshot_date").distinct().collect()
+    assert {r[0] for r in kept} == days - {lost}
+
+
 def test_plans_have_no_cartesian_or_python(spark, tables_01):
     for name in ["nightly_availability", "minimum_availability_per_order", "offer_details", "alert_digest"]:
         plan = getattr(queries, name)(spark, tables_01)._jdf.queryExecution().executedPlan().toString()
