@@ -126,10 +126,11 @@ def _blocks(classes: DataFrame) -> DataFrame:
     has that many from its own place to the end. Only such hashes join documents
     into a block; passages that many documents quote come last and seldom do.
     """
-    probes = classes.select("doc_id", "shared_least", F.explode("probe").alias("probe"))
-    same = Window.partitionBy("probe")
-    shared = (probes.withColumn("hub", F.min("doc_id").over(same)).withColumn("holders", F.count("*").over(same))
-              .where("holders > 1").withColumn("common", F.floor(F.log2("holders")).cast("int")))
+    probes = classes.select("doc_id", "own.shared_least", F.explode("own.probe").alias("probe"))
+    # Counted and joined back rather than ranked in a window, which would put all holders of a hash into one task.
+    hubs = (probes.groupBy("probe").agg(F.min("doc_id").alias("hub"), F.count("*").alias("holders")).where("holders > 1")
+            .select("probe", "hub", F.floor(F.log2("holders")).cast("int").alias("common")))
+    shared = probes.join(hubs, "probe")
     # Hashes of one hub and one class of frequency stay together in the order, so a row for them all is enough.
     shared = shared.groupBy("doc_id", "common", "hub").agg(F.count("*").alias("hits"), F.min("shared_least").alias("least"))
     document = Window.partitionBy("doc_id")
@@ -166,9 +167,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     sets = described.select("doc_id", "n_shingles", "set_id").checkpoint()
     classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles")).checkpoint()
-    # Equal sets have equal probes, so any row of a class can give them.
+    # Equal sets have equal probes, so any row of a class can give them. As one column they are shuffled once for all uses.
     members = described.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("shared_least").alias("shared_least"), F.first("probe").alias("probe"))
+        F.min("doc_id").alias("doc_id"), F.first(F.struct("shared_least", "probe")).alias("own"))
     blocks = _blocks(members)
 
     # Linked sets differ little in size: a block too large for a task is first cut into overlapping bands of
