@@ -63,6 +63,17 @@ def test_lowest_units_of_made_up_stays(spark):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_long_stays_take_no_further_steps(spark):
+    nights = spark.createDataFrame([(1, dt.date(2026, 1, 1), 2)], "line int, Date date, units long")
+
+    def steps(length):
+        stay = [(1, dt.date(2026, 1, 1), dt.date(2026, 1, 1) + dt.timedelta(length))]
+        found = stays.with_lowest_units(spark.createDataFrame(stay, "line int, Arrival date, Departure date"), nights, ["line"], "low")
+        return found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate")
+
+    assert steps(1) == steps(3652) == 1
+
+
 def test_unavailable_requests_get_the_nearest_free_dates(spark, root, wanted):
     units = _units(queries.latest_inventory_snapshot(spark, root).collect())
     got = {tuple(r)[:2] + tuple(r)[3:5]: r for r in queries.nearest_fill_dates(spark, root).collect()}
