@@ -6,6 +6,7 @@ import datetime as dt
 import html
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import alerts, planning
@@ -193,3 +194,12 @@ def test_digest_holds_every_line_in_alert_order(spark, tables_01):
     assert digest.alert_count == len(lines)
     assert digest.resort_count == len({r.Resort for r in lines})
     assert digest.report_time == "2026-01-15 07:00:00 (ET)"
+
+
+def test_only_crumb_sizes_of_a_digest_meet_in_one_task(spark):
+    lines = spark.range(100).selectExpr("id % 4 AS task", "id AS line", "1L AS size")
+    placed = lines.withColumn("crumb", F.floor(F.sum("size").over(Window.partitionBy("task").orderBy("line")) / 10))
+    sizes = alerts._crumb_sizes(placed)
+    plan = sizes._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and "Window" in plan.partition("SinglePartition")[2]
+    assert sizes.rdd.getNumPartitions() == 1 and sum(r["size"] for r in sizes.collect()) == 100
