@@ -28,11 +28,15 @@ STATE_COLUMNS = ("InventoryId", *SNAPSHOT_COLUMNS)
 
 
 def merge_latest(state: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Latest-run rows per resort of `state` plus `arriving`, each row once."""
-    rows = state.unionByName(arriving).dropDuplicates(["InventoryId"])
+    """Latest-run rows per resort of `state` plus `arriving`, each row once.
+
+    Rows hardly ever repeat, so they are dealt out by id before they are
+    compared; a task that reads many rows doesn't have to remember them.
+    """
+    rows = state.unionByName(arriving)
     latest_run = rows.groupBy("ResortId").agg(F.max("RunCount").alias("_latest_run"))
     cond = (rows["ResortId"] == latest_run["ResortId"]) & (rows["RunCount"] == latest_run["_latest_run"])
-    return rows.join(latest_run, cond, "left_semi")
+    return rows.join(latest_run, cond, "left_semi").repartition("InventoryId").dropDuplicates(["InventoryId"])
 
 
 def _stream_source(spark: SparkSession, tables_root: str, max_files_per_trigger):

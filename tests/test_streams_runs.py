@@ -71,6 +71,13 @@ def test_inventory_merge_is_idempotent(spark, tables_01):
     assert Counter(rows_of_spark(once)) == Counter(rows_of_spark(twice))
 
 
+def test_inventory_merge_deals_rows_out_before_comparing_them(spark, tables_01):
+    rows = spark.read.schema(INVENTORY).parquet(os.path.join(tables_01, "inventory.parquet")).select(*inventory_stream.STATE_COLUMNS)
+    plan = inventory_stream.merge_latest(rows.limit(0), rows)._jdf.queryExecution().executedPlan().toString()
+    comparing, dealt, reading = plan.partition("REPARTITION_BY_COL")
+    assert dealt and "first(" in comparing and "first(" not in reading
+
+
 def test_offer_stream_restart_gives_batch_result(spark, tables_01):
     scratch = tempfile.mkdtemp(prefix="offer-stream-")
     staged = os.path.join(scratch, "staged")
