@@ -9,6 +9,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -243,6 +244,16 @@ def test_token_counts_over_block_borders(spark, docs, tmp_path, block_tokens):
     assert sorted((r.doc_id, r.n_tokens) for r in got) == [(i, len(codec.encode(t))) for i, t in _documents()]
 
 
+def test_token_files_stay_small_however_much_a_task_encodes(spark, tmp_path):
+    path, text = os.path.join(tmp_path, "tokens"), "one two three " * 50_000
+    docs = spark.createDataFrame([(i, text) for i in range(9)], "doc_id long, text string").coalesce(1)
+    write_token_files(docs, read_model(), path, file_blocks=2)
+    got = count_tokens(read_blocks(spark, path)).collect()
+    n_tokens = len(PieceCodec(read_model()).encode(text))
+    assert sorted((r.doc_id, r.n_tokens) for r in got) == [(i, n_tokens) for i in range(9)]
+    assert max(Counter(r.file for r in got).values()) <= 4
+
+
 def test_codewords_are_decoded_by_the_smallest_summed_loss():
     rng = np.random.default_rng(6)
     code = codewords(7)
