@@ -331,6 +331,16 @@ def test_main_text_of_a_host(spark):
     assert texts[4:] == [(8, "", 0), (9, "", 0), (9, "only", 4)]
 
 
+def test_every_page_of_a_host_tells_what_its_template_repeats(spark):
+    # Made-up pages: a line that 11 of 20 pages repeat is the template's, one that 9 repeat is not.
+    page = "<body><div><p>{}</p><p>{}</p><h1>Title {}</h1><p>{}</p></div></body>"
+    for repeated in (9, 11):
+        pages = [page.format("Welcome", "Sign up" if k < repeated else f"Note {k}", k, f"words{k} " * 30) for k in range(20)]
+        rows = [(k, "http://a.example/x", p) for k, p in enumerate(pages)]
+        got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert {k for k, t in got.items() if t.startswith("Sign up")} == (set(range(9)) if repeated == 9 else set())
+
+
 @pytest.mark.parametrize("around", ['<div class="content-sidebar-wrap">{}</div>', '<div class="page has-sidebar">{}</div>',
                                     '<form action="/"><div class="has-sidebar">{}</div></form>'])
 def test_what_holds_the_main_text_is_no_furniture(around):
