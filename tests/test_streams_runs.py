@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of_spark
+from table_rows import rows_of_spark
 from lodgeflow.operators import inventory
 from lodgeflow.plans import queries, runs
 from lodgeflow.schemas import FETCH_REPLIES, INVENTORY
