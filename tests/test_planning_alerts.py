@@ -132,6 +132,12 @@ def test_digest_bodies_are_written_where_their_chunks_meet(alert_rows):
     assert steps[0].startswith("Filter") and steps[1].startswith("+- Aggregate")
 
 
+def test_vendor_digest_bodies_are_written_where_their_chunks_meet(alert_rows):
+    digest = alerts.alert_digest_by_vendor(alerts.alert_lines(alert_rows), "2026-01-15")
+    steps = digest._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert steps[0].startswith("Filter") and steps[1].startswith("+- Aggregate")
+
+
 def test_digest_by_vendor_and_outbox(alert_rows):
     run_ts = dt.datetime(2026, 1, 15, 12)
     lines = alerts.alert_lines(alert_rows)
