@@ -138,6 +138,12 @@ def test_vendor_digest_bodies_are_written_where_their_chunks_meet(alert_rows):
     assert steps[0].startswith("Filter") and steps[1].startswith("+- Aggregate")
 
 
+def test_outbox_takes_the_bodies_as_they_are(alert_rows):
+    box = alerts.alert_outbox(alerts.alert_digest(alerts.alert_lines(alert_rows), "2026-01-15"), "a@example.com", "b@example.com")
+    steps = box._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [step.lstrip(" +-").split()[0] for step in steps[:3]] == ["Project", "Filter", "Aggregate"]
+
+
 def test_digest_by_vendor_and_outbox(alert_rows):
     run_ts = dt.datetime(2026, 1, 15, 12)
     lines = alerts.alert_lines(alert_rows)
