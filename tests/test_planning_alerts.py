@@ -138,6 +138,18 @@ def test_vendor_digest_bodies_are_written_where_their_chunks_meet(alert_rows):
     assert steps[0].startswith("Filter") and steps[1].startswith("+- Aggregate")
 
 
+def test_lines_of_one_resort_are_sorted_and_joined_in_many_tasks(alert_rows, monkeypatch):
+    lines = alerts.alert_lines(alert_rows.unionAll(alert_rows).unionAll(alert_rows))
+    for make in (alerts.alert_digest, alerts.alert_digest_by_vendor):
+        whole = make(lines, "2026-01-15")
+        steps = whole._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        keys = [step.partition("Aggregate [")[2].partition("]")[0] for step in steps if "Aggregate [" in step]
+        assert len(keys) == 2 and not any("Resort" in k for k in keys)
+        with monkeypatch.context() as patch:
+            patch.setattr(alerts, "_CHUNK_BITS", 1)
+            assert sorted(make(lines, "2026-01-15").collect()) == sorted(whole.collect())
+
+
 def test_outbox_takes_the_bodies_as_they_are(alert_rows):
     box = alerts.alert_outbox(alerts.alert_digest(alerts.alert_lines(alert_rows), "2026-01-15"), "a@example.com", "b@example.com")
     steps = box._jdf.queryExecution().optimizedPlan().toString().splitlines()
