@@ -278,6 +278,15 @@ def test_languages_on_held_out_documents(spark, tables_01, docs, empty):
     assert predict_language(empty, model).count() == 0 and fit_languages(table.limit(0)) is None
 
 
+def test_every_labelled_text_teaches_its_language(spark):
+    # Made up for the test: a single text of many thousand has words of its own.
+    common = spark.range(16_000).selectExpr("id AS doc_id", "id % 2 = 0 AS even", "translate(id, '0123456789', 'aehilnorst') AS word").selectExpr(
+        "doc_id", "IF(even, 'the cat sat on the mat ', 'der hund liegt vor dem haus ') || word AS text", "IF(even, 'en', 'de') AS lang")
+    rare = spark.createDataFrame([(16_000, "qyx zqk wvx xqz kzw", "en")], common.schema)
+    assert keep_identified(rare, fit_languages(common)).count() == 0
+    assert keep_identified(rare, fit_languages(common.union(rare))).count() == 1
+
+
 def test_only_texts_in_a_learned_language_stay(spark, tables_01, docs):
     table = queries.read(spark, tables_01, "documents").select("doc_id", "text", "lang")
     rng = random.Random(3)
