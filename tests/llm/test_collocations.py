@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from lodgeflow.llm.collocations import collocations
+from lodgeflow.llm.collocations import _node_totals, collocations
 
 
 def _rows():
@@ -62,3 +65,14 @@ def test_collocations_equal_plain_counting(spark, group_suffixes):
 def test_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert collocations(spark.createDataFrame([("a b", "en"), (None, None)], "text string, lang string")).count() == 0
+
+
+def test_a_group_of_subtrees_takes_little_memory():
+    suffixes = [f"first{i % 100} second{i % 1000} third{i % 10000} fourth{i} " for i in range(200_000)]
+    leaves = pa.table({"lang": ["en"] * len(suffixes), "suffix": suffixes, "n": np.ones(len(suffixes), np.int64)})
+    tracemalloc.start()
+    found = _node_totals(leaves, 30)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 1000 and set(found["n"].to_pylist()) == {200}
+    assert most < 6 * leaves.nbytes
