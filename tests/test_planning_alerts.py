@@ -156,6 +156,14 @@ def test_outbox_takes_the_bodies_as_they_are(alert_rows):
     assert [step.lstrip(" +-").split()[0] for step in steps[:3]] == ["Project", "Filter", "Aggregate"]
 
 
+def test_finished_bodies_are_written_apart_from_their_chunks(spark, tables_01):
+    from lodgeflow.plans import queries as qs
+
+    for make in (qs.alert_digest, qs.alert_digest_by_vendor, qs.alert_outbox):
+        steps = make(spark, tables_01)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert steps[0].startswith("RepartitionByExpression")
+
+
 def test_digest_by_vendor_and_outbox(alert_rows):
     run_ts = dt.datetime(2026, 1, 15, 12)
     lines = alerts.alert_lines(alert_rows)
